@@ -8,9 +8,10 @@ arrival, repeats included, as the original load did.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.operators.multiset import condense, expand
 from tickflow.schema import (
     CORRECTED_EVENT_COLUMNS,
     EVENT_TIE_COLUMNS,
@@ -24,10 +25,6 @@ EVENT_ID = ["rec_type", "trade_dt", "symbol", "exchange", "event_tm", "event_seq
 TABLE_ID = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
 
 
-def _id_match(cols: Sequence[str]):
-    return [F.col(c) for c in cols]
-
-
 def latest_versions(df: DataFrame, id_cols: Sequence[str], tie_cols: Sequence[str]) -> DataFrame:
     """One row per id: the greatest ``(arrival_tm, *tie_cols, *other columns)``.
 
@@ -42,13 +39,16 @@ def latest_versions(df: DataFrame, id_cols: Sequence[str], tie_cols: Sequence[st
 
 
 def latest_versions_keep_ties(df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """Every row whose ``arrival_tm`` equals the latest of its id; ties and repeats stay."""
-    w = Window.partitionBy(*id_cols)
-    return (
-        df.withColumn("_latest", F.max("arrival_tm").over(w))
-        .where(F.col("arrival_tm") == F.col("_latest"))
-        .drop("_latest")
-    )
+    """Every row whose ``arrival_tm`` equals the latest of its id; ties and repeats stay.
+
+    Exact repeats are condensed to counts first (partial aggregation), the
+    latest arrival per id is joined back on a struct key (NULL-safe, one
+    shuffle of the condensed rows), and the counts are expanded again.
+    """
+    rows = condense(df).withColumn("_id", F.struct(*id_cols))
+    latest = rows.groupBy("_id").agg(F.max("arrival_tm").alias("_latest"))
+    kept = rows.join(latest, "_id").where(F.col("arrival_tm") == F.col("_latest"))
+    return expand(kept.drop("_id", "_latest")).select(*df.columns)
 
 
 def staged_good_rows(staged: DataFrame) -> DataFrame:

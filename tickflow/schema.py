@@ -119,3 +119,21 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields]
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("trade_dt", T.DateType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("event_tm", T.TimestampNTZType()),
+        T.StructField("event_seq_nb", T.IntegerType()),
+        T.StructField("bid_pr", PRICE),
+        T.StructField("bid_size", T.IntegerType()),
+        T.StructField("ask_pr", PRICE),
+        T.StructField("ask_size", T.IntegerType()),
+        T.StructField("last_trade_pr", PRICE),
+        T.StructField("last_moving_avg_pr", MOVING_AVG),
+        T.StructField("bid_pr_movement", MOVEMENT),
+        T.StructField("ask_pr_movement", MOVEMENT),
+    ]
+)
