@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tickflow.operators.corrections import latest_versions, latest_versions_keep_ties
 from tickflow.operators.multiset import COUNT, condense, expand
 from tickflow.schema import (
+    CORRECTED_EVENT_COLUMNS,
+    EVENT_TIE_COLUMNS,
     QUOTE_COLUMNS,
     QUOTE_TIE_COLUMNS,
     STORED_COLUMNS,
@@ -31,19 +33,23 @@ TABLE_ID = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
 class TableKind:
     """One stored table: its record type, columns and tie-break columns."""
 
-    rec_type: str
+    rec_type: str | None
     columns: list[str]
     ties: list[str]
     target: str
+    id: tuple[str, ...] = tuple(TABLE_ID)
 
 
 TRADES = TableKind("T", TRADE_COLUMNS, TRADE_TIE_COLUMNS, "trades")
 QUOTES = TableKind("Q", QUOTE_COLUMNS, QUOTE_TIE_COLUMNS, "quotes")
+# Corrected events of both types in one table, keyed by record type and id.
+EVENTS = TableKind(None, CORRECTED_EVENT_COLUMNS, EVENT_TIE_COLUMNS, "events", ("rec_type", *TABLE_ID))
 
 
 def batch_rows(staged: DataFrame, kind: TableKind) -> DataFrame:
     """The batch's rows of one type with an arrival time, cut to the stored columns."""
-    rows = staged.where((F.col("partition") == kind.rec_type) & F.col("arrival_tm").isNotNull())
+    types = [kind.rec_type] if kind.rec_type else ["T", "Q"]
+    rows = staged.where(F.col("partition").isin(*types) & F.col("arrival_tm").isNotNull())
     return rows.select(*kind.columns)
 
 
@@ -67,7 +73,7 @@ def pool(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
 
 def merged_dates(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
     """The new content of every touched date: one latest version per event id."""
-    return latest_versions(pool(batch, stored, kind), TABLE_ID, kind.ties)
+    return latest_versions(pool(batch, stored, kind), list(kind.id), kind.ties)
 
 
 def merge(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
@@ -78,7 +84,7 @@ def merge(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
 
 def batch_latest_keep_ties(batch: DataFrame, kind: TableKind) -> DataFrame:
     """The batch rows at the latest arrival of their id within the batch, ties and repeats kept."""
-    return latest_versions_keep_ties(batch.select(*kind.columns), TABLE_ID)
+    return latest_versions_keep_ties(batch.select(*kind.columns), list(kind.id))
 
 
 def append_batch(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
@@ -106,8 +112,8 @@ def superseded(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFram
     Exact repeats are condensed first, so a hot group of copies costs one row
     per distinct version; the surplus copies are expanded again at the end.
     """
-    rows = condense(pool(batch, stored, kind)).withColumn("_id", F.struct(*TABLE_ID))
-    payload = ["arrival_tm", *kind.ties] + [c for c in kind.columns if c not in TABLE_ID and c != "arrival_tm" and c not in kind.ties]
+    rows = condense(pool(batch, stored, kind)).withColumn("_id", F.struct(*kind.id))
+    payload = ["arrival_tm", *kind.ties] + [c for c in kind.columns if c not in kind.id and c != "arrival_tm" and c not in kind.ties]
     kept = rows.groupBy("_id").agg(F.max(F.struct(*payload)).alias("_kept"))
     out = rows.join(kept, "_id")
     is_kept = F.struct(*payload) == F.col("_kept")
@@ -129,7 +135,7 @@ def merge_summary(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataF
         before.select(*kind.columns, F.lit(0).alias("_k"), F.lit(1).alias("_s"))
     )
     rows = tagged.groupBy(*kind.columns).agg(F.max("_k").alias("_k"), F.max("_s").alias("_s"))
-    ids = rows.groupBy(*TABLE_ID).agg(
+    ids = rows.groupBy(*kind.id).agg(
         F.max("_k").alias("_k"), F.max("_s").alias("_s"), F.max(F.col("_k") * F.col("_s")).alias("_same")
     )
     per_id = ids.groupBy("trade_dt").agg(
@@ -152,7 +158,7 @@ def merge_summary(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataF
 def version_check(stored: DataFrame, kind: TableKind) -> DataFrame:
     """Per stored date: rows, distinct events, exact repeats, events held in several versions."""
     rows = condense(stored.select(*kind.columns))
-    ids = rows.groupBy(*TABLE_ID).agg(F.sum(COUNT).alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+    ids = rows.groupBy(*kind.id).agg(F.sum(COUNT).alias("_rows"), F.count(F.lit(1)).alias("_versions"))
     out = ids.groupBy("trade_dt").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("events"),
