@@ -144,7 +144,9 @@ def merge_summary(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataF
         F.count_if((F.col("_k") == 1) & (F.col("_s") == 1) & (F.col("_same") == 0)).alias("corrected_events"),
     )
     counts = before.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("rows_before"))
-    out = dates.join(counts, "trade_dt", "left").join(per_id, "trade_dt", "left")
+    # NULL-safe joins of per-date tables: a batch row without a date touches the NULL date.
+    out = dates.join(counts, dates["trade_dt"].eqNullSafe(counts["trade_dt"]), "left").select(dates["trade_dt"], "rows_before")
+    out = out.join(per_id, out["trade_dt"].eqNullSafe(per_id["trade_dt"]), "left").drop(per_id["trade_dt"])
     return out.select(
         F.lit(kind.rec_type).alias("rec_type"),
         "trade_dt",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.closes import daily_closes, fixed_date_closes, previous_closes
@@ -116,13 +116,15 @@ def price_movement(quotes_closed: DataFrame) -> DataFrame:
     )
 
 
-REPORT_ORDER = [
-    F.col("trade_dt").desc(),
-    F.col("symbol").asc(),
-    F.col("exchange").asc(),
-    F.col("event_tm").desc(),
-    F.col("event_seq_nb").asc(),
-]
+def report_sort() -> list[Column]:
+    """Display order: newest date first, symbol, exchange, newest quote first, sequence number."""
+    return [
+        F.col("trade_dt").desc(),
+        F.col("symbol").asc(),
+        F.col("exchange").asc(),
+        F.col("event_tm").desc(),
+        F.col("event_seq_nb").asc(),
+    ]
 
 
 def report_order(report: DataFrame, minute_groups: bool = True) -> DataFrame:
@@ -140,10 +142,8 @@ def report_order(report: DataFrame, minute_groups: bool = True) -> DataFrame:
 
 def report_top_n(report: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the report in display order (a distributed top-n)."""
-    top = report.orderBy(*REPORT_ORDER).limit(n)
-    from pyspark.sql import Window
-
-    return top.select(F.row_number().over(Window.orderBy(*REPORT_ORDER)).cast("long").alias("position"), *REPORT_COLUMNS)
+    top = report.orderBy(*report_sort()).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*report_sort())).cast("long").alias("position"), *REPORT_COLUMNS)
 
 
 def report_quality_summary(report: DataFrame) -> DataFrame:

@@ -34,24 +34,24 @@ WITH b_t AS (
 )
 SELECT 'T' AS rec_type, d.trade_dt,
     (SELECT count(*) FROM eod_trades s WHERE s.trade_dt = d.trade_dt) AS rows_before,
-    (SELECT count(*) FROM kept_t k WHERE k.trade_dt = d.trade_dt) AS rows_after,
-    (SELECT count(*) FROM kept_t k WHERE k.trade_dt = d.trade_dt AND NOT EXISTS (
+    (SELECT count(*) FROM kept_t k WHERE k.trade_dt IS NOT DISTINCT FROM d.trade_dt) AS rows_after,
+    (SELECT count(*) FROM kept_t k WHERE k.trade_dt IS NOT DISTINCT FROM d.trade_dt AND NOT EXISTS (
         SELECT 1 FROM eod_trades s WHERE s.trade_dt = k.trade_dt AND s.symbol = k.symbol AND s.exchange = k.exchange
           AND s.event_tm = k.event_tm AND s.event_seq_nb = k.event_seq_nb)) AS new_events,
-    (SELECT count(*) FROM kept_t k WHERE k.trade_dt = d.trade_dt AND EXISTS (
+    (SELECT count(*) FROM kept_t k WHERE k.trade_dt IS NOT DISTINCT FROM d.trade_dt AND EXISTS (
         SELECT 1 FROM eod_trades s WHERE s.trade_dt = k.trade_dt AND s.symbol = k.symbol AND s.exchange = k.exchange
           AND s.event_tm = k.event_tm AND s.event_seq_nb = k.event_seq_nb)
       AND NOT EXISTS (SELECT 1 FROM eod_trades s WHERE (s.trade_dt, s.symbol, s.exchange, s.event_tm, s.event_seq_nb, s.arrival_tm, s.trade_pr) = (k.trade_dt, k.symbol, k.exchange, k.event_tm, k.event_seq_nb, k.arrival_tm, k.trade_pr))) AS corrected_events
-FROM d_t d
+FROM (SELECT DISTINCT trade_dt FROM b_t) d
 UNION ALL
 SELECT 'Q' AS rec_type, d.trade_dt,
     (SELECT count(*) FROM eod_quotes s WHERE s.trade_dt = d.trade_dt) AS rows_before,
-    (SELECT count(*) FROM kept_q k WHERE k.trade_dt = d.trade_dt) AS rows_after,
-    (SELECT count(*) FROM kept_q k WHERE k.trade_dt = d.trade_dt AND NOT EXISTS (
+    (SELECT count(*) FROM kept_q k WHERE k.trade_dt IS NOT DISTINCT FROM d.trade_dt) AS rows_after,
+    (SELECT count(*) FROM kept_q k WHERE k.trade_dt IS NOT DISTINCT FROM d.trade_dt AND NOT EXISTS (
         SELECT 1 FROM eod_quotes s WHERE s.trade_dt = k.trade_dt AND s.symbol = k.symbol AND s.exchange = k.exchange
           AND s.event_tm = k.event_tm AND s.event_seq_nb = k.event_seq_nb)) AS new_events,
-    (SELECT count(*) FROM kept_q k WHERE k.trade_dt = d.trade_dt AND EXISTS (
+    (SELECT count(*) FROM kept_q k WHERE k.trade_dt IS NOT DISTINCT FROM d.trade_dt AND EXISTS (
         SELECT 1 FROM eod_quotes s WHERE s.trade_dt = k.trade_dt AND s.symbol = k.symbol AND s.exchange = k.exchange
           AND s.event_tm = k.event_tm AND s.event_seq_nb = k.event_seq_nb)
       AND NOT EXISTS (SELECT 1 FROM eod_quotes s WHERE (s.trade_dt, s.symbol, s.exchange, s.event_tm, s.event_seq_nb, s.arrival_tm, s.bid_pr, s.bid_size, s.ask_pr, s.ask_size) = (k.trade_dt, k.symbol, k.exchange, k.event_tm, k.event_seq_nb, k.arrival_tm, k.bid_pr, k.bid_size, k.ask_pr, k.ask_size))) AS corrected_events
-FROM d_q d
+FROM (SELECT DISTINCT trade_dt FROM b_q) d
