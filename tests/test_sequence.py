@@ -78,15 +78,17 @@ def brute_force(trades, quotes, n):
 
 @pytest.mark.parametrize("seed", [1, 2])
 @pytest.mark.parametrize("n", [1, 2, 3])
-@pytest.mark.parametrize("bucket", [1, 60, 864000])
+@pytest.mark.parametrize("bucket", [("seconds", 1), ("seconds", 60), ("seconds", 864000), ("rows", 7), ("rows", None)])
 def test_report_matches_brute_force(spark, seed, n, bucket):
     trades, quotes = make_ticks(seed)
     t = spark.createDataFrame(trades, TRADE_SCHEMA)
     q = spark.createDataFrame(quotes, QUOTE_SCHEMA)
+    how, value = bucket
+    opts = {"bucket_seconds": value} if how == "seconds" else ({"bucket_rows": value} if value else {})
     got = {
         (r.trade_dt, r.symbol, r.exchange, r.event_tm, r.event_seq_nb):
         (r.last_trade_pr, r.last_moving_avg_pr, r.bid_pr_movement, r.ask_pr_movement)
-        for r in quote_report(t, q, n=n, bucket_seconds=bucket).collect()
+        for r in quote_report(t, q, n=n, **opts).collect()
     }
     want = brute_force(trades, quotes, n)
     assert got.keys() == want.keys()

@@ -19,7 +19,7 @@ from tickflow.operators.closes import daily_closes, fixed_date_closes, previous_
 from tickflow.operators.corrections import correct_quotes, correct_trades
 from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_lookup
 from tickflow.operators.ordering import positions
-from tickflow.operators.sequence import DEFAULT_BUCKET_SECONDS, fill
+from tickflow.operators.sequence import fill
 from tickflow.schema import MOVEMENT, QUOTE_COLUMNS, REPORT_COLUMNS
 
 KEY = ["symbol", "exchange"]
@@ -51,7 +51,8 @@ def quote_report(
     close_date=None,
     how: str = "left",
     correct: bool = True,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
+    bucket_rows: int | None = None,
     quote_filter: Column | None = None,
 ) -> DataFrame:
     """One row per corrected quote with last trade, moving average and price movements.
@@ -69,6 +70,7 @@ def quote_report(
         n=n,
         correct=correct,
         bucket_seconds=bucket_seconds,
+        **({"bucket_rows": bucket_rows} if bucket_rows else {}),
         close_lookup=close_lookup(pick, close_date),
         closes_from_trades=lambda t: daily_closes(t, pick),
         quote_filter=quote_filter,

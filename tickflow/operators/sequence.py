@@ -12,7 +12,10 @@ series is cut into fixed time buckets instead:
   and joined back on the same keys, so the big side never moves again.
 
 A bucket's width bounds the rows in one window partition; the per-bucket
-tables grow with the number of non-empty buckets, not with the rows.
+tables grow with the number of non-empty buckets, not with the rows. Widths
+are chosen per key from a small table of per-key counts and time spans, so a
+bucket holds about ``bucket_rows`` rows: the busiest key is cut finely, quiet
+keys stay whole.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.functions.time import seconds_bucket
+from tickflow.functions.time import epoch_seconds, seconds_bucket
+from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
 from tickflow.schema import MOVING_AVG, PRICE
 
 KEY = ["symbol", "exchange"]
@@ -50,7 +54,10 @@ TIMELINE_COLUMNS = [
     "ask_size",
 ]
 
-DEFAULT_BUCKET_SECONDS = 60
+# Target rows per (key, bucket): one window partition, sorted in one task.
+DEFAULT_BUCKET_ROWS = 500_000
+# Width used when a whole key fits in one bucket (about 35,000 years).
+WHOLE_KEY_SECONDS = 1 << 40
 
 
 def timeline_rows(trades: DataFrame | None, quotes: DataFrame | None) -> DataFrame:
@@ -93,29 +100,47 @@ def quote_trade_timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return timeline_rows(trades, quotes).distinct()
 
 
-def _partitioned(rows: DataFrame, bucket_seconds: int) -> DataFrame:
-    return (
-        rows.withColumn(SKEY, F.struct(*KEY))
-        .withColumn(BUCKET, seconds_bucket(F.col("event_tm"), bucket_seconds))
-        .repartition(*PART)
+def bucket_widths(rows: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Per key: the bucket width in seconds that gives about ``bucket_rows`` rows per bucket.
+
+    One row per key, from a partially aggregated count and time span.
+    """
+    stats = rows.groupBy(F.struct(*KEY).alias(SKEY)).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(epoch_seconds(F.col("event_tm"))).alias("_lo"),
+        F.max(epoch_seconds(F.col("event_tm"))).alias("_hi"),
     )
+    span = F.col("_hi") - F.col("_lo") + 1
+    width = F.when(
+        F.col("_n") <= bucket_rows, F.lit(WHOLE_KEY_SECONDS)
+    ).otherwise(F.greatest(F.lit(1).cast("long"), F.floor(span * bucket_rows / F.col("_n")).cast("long")))
+    return stats.select(SKEY, F.coalesce(width, F.lit(WHOLE_KEY_SECONDS)).alias("_width"))
+
+
+def _with_bucket(rows: DataFrame, width) -> DataFrame:
+    """Add the key struct and the bucket: a fixed width in seconds, or a per-key width table."""
+    rows = rows.withColumn(SKEY, F.struct(*KEY))
+    if isinstance(width, DataFrame):
+        rows = rows.join(width, [SKEY], "left")
+        return rows.withColumn(BUCKET, seconds_bucket(F.col("event_tm"), F.col("_width"))).drop("_width")
+    return rows.withColumn(BUCKET, seconds_bucket(F.col("event_tm"), width))
+
 
+TIES = ["trade_pr", "bid_pr", "bid_size", "ask_pr", "ask_size"]
 
-def _correct_in_place(part: DataFrame) -> DataFrame:
-    """Latest version per (rec_type, id) without another shuffle.
 
-    The id fixes the bucket, so every version of an event already sits in the
-    same partition; grouping by the partition columns plus the id keeps the
-    existing distribution. The struct max picks the greatest arrival, then
-    price and size columns, exactly as the standalone correction does.
+def _correct_grouped(rows: DataFrame) -> DataFrame:
+    """Latest version per (rec_type, id): the greatest arrival, then price and size columns.
+
+    Grouping includes the key struct and the bucket, which the id determines,
+    so on input already partitioned by them no further shuffle is needed.
     """
-    ties = ["trade_pr", "bid_pr", "bid_size", "ask_pr", "ask_size"]
-    best = F.max(F.struct("arrival_tm", *ties)).alias("_best")
-    grouped = part.groupBy("rec_type", *PART, "trade_dt", "event_tm", "event_seq_nb").agg(best)
+    best = F.max(F.struct("arrival_tm", *TIES)).alias("_best")
+    grouped = rows.groupBy("rec_type", *PART, "trade_dt", "event_tm", "event_seq_nb").agg(best)
     return grouped.select(
         "rec_type", "trade_dt", *[F.col(f"{SKEY}.{k}").alias(k) for k in KEY], "event_tm", "event_seq_nb",
         F.col("_best.arrival_tm").alias("arrival_tm"),
-        *[F.col(f"_best.{c}").alias(c) for c in ties],
+        *[F.col(f"_best.{c}").alias(c) for c in TIES],
         *PART,
     )
 
@@ -128,15 +153,20 @@ def _decimal_sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0).cast(SUM), lambda acc, x: (acc + x).cast(SUM))
 
 
-def _bucket_table(rows: DataFrame, n: int, close_lookup: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+def _bucket_table(
+    raw: DataFrame, trades: DataFrame, n: int, close_lookup: Callable[[DataFrame], DataFrame] | None
+) -> DataFrame:
     """One row per non-empty (symbol, exchange, bucket) with what it needs from before it.
 
+    ``raw``: the uncorrected rows (corrections never move an event to another
+    bucket); ``trades``: the corrected trades.
     ``carry``: prices of the last ``n`` trades of the key before the bucket,
     oldest first (fewer at the start of the key's history).
     ``closes``: for each quote date in the bucket, its close, from ``close_lookup``.
+    Every input is reduced by partial aggregation or a per-group limit before
+    it moves, so these tables cost little next to the rows themselves.
     """
-    trades = rows.where(F.col("rec_type") == "T")
-    # Last n trades of each bucket: a top-n per group, limited before the sort completes.
+    # Last n trades of each bucket (the trades are already partitioned by bucket).
     desc = Window.partitionBy(*PART).orderBy(F.desc("event_tm"), F.desc("event_seq_nb"), F.desc("trade_dt"))
     tails = (
         trades.withColumn("_rn", F.row_number().over(desc))
@@ -145,23 +175,24 @@ def _bucket_table(rows: DataFrame, n: int, close_lookup: Callable[[DataFrame], D
         .agg(F.array_sort(F.collect_list(F.struct("event_tm", "event_seq_nb", "trade_dt", "trade_pr"))).alias("_tail"))
         .select(*PART, F.transform("_tail", lambda x: x["trade_pr"]).alias("_tail"))
     )
-    # Last n prices up to and including each trade bucket: each holds >= 1 trade,
-    # so n trade buckets always reach back far enough.
+    buckets = raw.select(*PART).distinct().join(tails, PART, "left")
+    # Carry: the tails of the last n trade buckets strictly before each bucket.
+    # Number trade buckets per key with a running count; a trade bucket of rank
+    # k takes ranks k-n..k-1, any other bucket (same count as the trade bucket
+    # before it) takes k-n+1..k. Empty tails of other buckets are skipped.
     wk = Window.partitionBy(SKEY).orderBy(BUCKET)
-    after = tails.select(
-        *PART, _last_n(F.flatten(F.collect_list("_tail").over(wk.rowsBetween(-(n - 1), 0))), n).alias("_after")
-    )
-    buckets = rows.groupBy(*PART).agg(F.collect_set(F.when(F.col("rec_type") == "Q", F.col("trade_dt"))).alias("_qdays"))
-    joined = buckets.join(after, PART, "left")
-    table = joined.select(
-        *PART,
-        "_qdays",
-        F.last("_after", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
+    ranked = buckets.withColumn("_k", F.count("_tail").over(wk.rowsBetween(Window.unboundedPreceding, 0)))
+    wr = Window.partitionBy(SKEY).orderBy("_k")
+    own = F.flatten(F.collect_list("_tail").over(wr.rangeBetween(-n, -1)))
+    other = F.flatten(F.collect_list("_tail").over(wr.rangeBetween(-(n - 1), 0)))
+    carry = F.when(F.col("_tail").isNotNull(), own).otherwise(other)
+    table = ranked.select(*PART, F.when(F.size(carry) > 0, _last_n(carry, n)).alias("_carry"))
     if close_lookup is None:
         return table.select(*PART, "_carry")
-    qdays = table.select(*PART, F.explode("_qdays").alias("trade_dt"))
-    days = qdays.select(F.col(SKEY), "trade_dt").distinct().select(*[F.col(f"{SKEY}.{k}").alias(k) for k in KEY], "trade_dt")
+    # Quote days come straight from the inputs, so the close lookup runs in
+    # parallel with the carry chain instead of after it.
+    qdays = raw.where(F.col("rec_type") == "Q").select(*PART, "trade_dt").distinct()
+    days = raw.where(F.col("rec_type") == "Q").select(*KEY, "trade_dt").distinct()
     looked = close_lookup(days).select(F.struct(*KEY).alias(SKEY), "trade_dt", "close_dt", "closing_pr")
     closes = (
         qdays.join(looked, [SKEY, "trade_dt"], "left")
@@ -178,7 +209,8 @@ def fill(
     *,
     n: int = 2,
     correct: bool = True,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
     close_lookup: Callable[[DataFrame], DataFrame] | None = None,
     closes_from_trades: Callable[[DataFrame], DataFrame] | None = None,
     quote_filter: Column | None = None,
@@ -199,18 +231,33 @@ def fill(
         raise ValueError("n must be at least 1")
     if quotes is not None and quote_filter is not None:
         quotes = quotes.where(quote_filter)
-    part = _partitioned(timeline_rows(trades, quotes), bucket_seconds)
-    rows = _correct_in_place(part) if correct else part.select(*TIMELINE_COLUMNS, *PART)
+    both = timeline_rows(trades, quotes)
+    width = bucket_seconds
+    if width is None:
+        # One row per key, materialized once and broadcast only when its count allows.
+        width = materialize(bucket_widths(both, bucket_rows))
+        if width.count() <= DEFAULT_BROADCAST_ROWS:
+            width = F.broadcast(width)
+    raw = _with_bucket(both, width)
+    # The rows move once, on (key, bucket); correction and both windows run in place.
+    part = raw.repartition(*PART)
+    rows = _correct_grouped(part) if correct else part.select(*TIMELINE_COLUMNS, *PART)
+    # Side tables come from the inputs directly, so the big exchange has one
+    # consumer; the trades alone are partitioned the same way and corrected.
+    side = _with_bucket(timeline_rows(trades, None), width).repartition(*PART)
+    ctrades = _correct_grouped(side) if correct else side.select(*TIMELINE_COLUMNS, *PART)
 
     lookup = None
     if close_lookup is not None:
-        closes = closes_from_trades(rows.where(F.col("rec_type") == "T")) if closes_from_trades else None
+        closes = closes_from_trades(ctrades) if closes_from_trades else None
 
         def lookup(days: DataFrame) -> DataFrame:
             return close_lookup(days, closes)
 
-    table = _bucket_table(rows, n, lookup)
-    rows = rows.join(table, PART, "inner")
+    table = _bucket_table(raw, ctrades, n, lookup)
+    # A shuffle-hash join builds on the bucket table and streams the rows, so
+    # they keep their (key, bucket) partitioning for the windows that follow.
+    rows = rows.join(table.hint("shuffle_hash"), PART, "inner")
 
     # Moving average over trades: in-bucket window plus seeds carried from before.
     wt = Window.partitionBy(*PART).orderBy("event_tm", "event_seq_nb", "trade_dt").rowsBetween(-(n - 1), 0)
@@ -242,13 +289,13 @@ def fill(
     return out.drop("_last", "_carry", "_closes", *PART)
 
 
-def trade_moving_avg(trades: DataFrame, n: int = 2, *, correct: bool = True, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def trade_moving_avg(trades: DataFrame, n: int = 2, *, correct: bool = True, bucket_seconds: int | None = None) -> DataFrame:
     """Each trade with ``moving_avg``: mean of its price and the ``n - 1`` trades before it."""
     out = fill(trades, None, n=n, correct=correct, bucket_seconds=bucket_seconds)
     return out.select("trade_dt", *KEY, "event_tm", "event_seq_nb", "arrival_tm", "trade_pr", "moving_avg")
 
 
-def forward_fill(trades: DataFrame, quotes: DataFrame, n: int = 2, *, correct: bool = True, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def forward_fill(trades: DataFrame, quotes: DataFrame, n: int = 2, *, correct: bool = True, bucket_seconds: int | None = None) -> DataFrame:
     """Every trade and quote with the last trade price and moving average at or before it."""
     out = fill(trades, quotes, n=n, correct=correct, bucket_seconds=bucket_seconds)
     return out.select("rec_type", "trade_dt", *KEY, "event_tm", "event_seq_nb", "last_trade_pr", "last_moving_avg_pr")
@@ -262,6 +309,6 @@ def filter_quote_rows(filled: DataFrame) -> DataFrame:
     )
 
 
-def asof_quote_trade(trades: DataFrame, quotes: DataFrame, n: int = 2, *, correct: bool = True, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def asof_quote_trade(trades: DataFrame, quotes: DataFrame, n: int = 2, *, correct: bool = True, bucket_seconds: int | None = None) -> DataFrame:
     """Backward as-of join: each quote with the latest trade of its key at or before it."""
     return filter_quote_rows(fill(trades, quotes, n=n, correct=correct, bucket_seconds=bucket_seconds))
