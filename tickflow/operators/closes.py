@@ -34,7 +34,8 @@ def previous_closes(quote_days: DataFrame, closes: DataFrame) -> DataFrame:
     day, so the per-key window stays small even for the busiest symbol.
     """
     q = quote_days.select(*KEY, "trade_dt", F.lit(0).alias("_side"), F.lit(None).cast("struct<close_dt:date,closing_pr:decimal(17,14)>").alias("_close"))
-    c = closes.select(
+    # A close without a date precedes nothing.
+    c = closes.where(F.col("trade_dt").isNotNull()).select(
         *KEY,
         "trade_dt",
         F.lit(1).alias("_side"),

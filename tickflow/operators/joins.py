@@ -9,18 +9,31 @@ from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast; beyond it a shuffle join
 # is used and adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint folder and cut its lineage.
 
     The folder named by ``spark.checkpoint.dir`` is shared storage on a
-    cluster, so a lost executor does not force the lookup to be rebuilt.
+    cluster, so a lost executor does not force the rows to be rebuilt, and
+    later readers of ``df`` do not recompute it.
     """
     return df.checkpoint(eager=True)
 
 
+def bounded(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """``df`` as a local table when it has at most ``max_rows`` rows, else ``None``.
+
+    At most ``max_rows + 1`` rows ever reach the driver, so the size is proven
+    before anything is broadcast; one job computes the table.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def join_lookup(
     big: DataFrame,
     lookup: DataFrame,
@@ -30,11 +43,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``big`` to a derived ``lookup`` table, broadcasting it only when its size is proven.
 
-    The lookup is materialized and counted first; it is broadcast only when it
-    holds at most ``max_broadcast_rows`` rows, otherwise both sides shuffle on
-    ``on``. Either way the big side is streamed once.
+    A lookup of at most ``max_broadcast_rows`` rows is broadcast, so the big
+    side is streamed once without a shuffle; a larger one is shuffle-joined.
     """
-    lookup = materialize(lookup)
-    if lookup.count() <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
+    small = bounded(lookup, max_broadcast_rows)
+    if small is not None:
+        return big.join(F.broadcast(small), list(on), how)
     return big.join(lookup, list(on), how)

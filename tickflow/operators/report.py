@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.closes import daily_closes, fixed_date_closes, previous_closes
 from tickflow.operators.corrections import correct_quotes, correct_trades
-from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_lookup
+from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_lookup, materialize
 from tickflow.operators.ordering import positions
 from tickflow.operators.sequence import fill
 from tickflow.schema import MOVEMENT, QUOTE_COLUMNS, REPORT_COLUMNS
@@ -136,7 +136,8 @@ def report_order(report: DataFrame, minute_groups: bool = True) -> DataFrame:
     Positions come from nested counts (date, then key and minute) so no step
     holds more than one key-minute of rows.
     """
-    r = report.withColumn("_minute", F.date_trunc("minute", F.col("event_tm")))
+    # Materialized once: the nested counts read the report three times.
+    r = materialize(report).withColumn("_minute", F.date_trunc("minute", F.col("event_tm")))
     levels = [[("trade_dt", True)], [("symbol", False), ("exchange", False), ("_minute", True)]]
     out = positions(r, levels, [F.col("event_tm").desc(), F.col("event_seq_nb").asc()])
     return out.select("position", *REPORT_COLUMNS)

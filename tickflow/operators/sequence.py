@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.functions.time import epoch_seconds, seconds_bucket
-from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
 from tickflow.schema import MOVING_AVG, PRICE
 
 KEY = ["symbol", "exchange"]
@@ -36,7 +36,10 @@ BUCKET = "_bucket"
 # The key as one struct column: never NULL itself, and equal when both fields
 # are NULL, so plain equi-joins on it keep the hash partitioning intact.
 SKEY = "_key"
-PART = [SKEY, BUCKET]
+# A 64-bit hash of the key leads every sort, so sorts compare on a prefix
+# instead of the struct; the struct stays in the keys for exactness.
+KHASH = "_kh"
+PART = [KHASH, SKEY, BUCKET]
 SUM = T.DecimalType(27, 14)
 
 TIMELINE_COLUMNS = [
@@ -56,8 +59,12 @@ TIMELINE_COLUMNS = [
 
 # Target rows per (key, bucket): one window partition, sorted in one task.
 DEFAULT_BUCKET_ROWS = 500_000
+# Order of a key's trades; NULLs sort last, as in standard SQL.
+TRADE_ORDER = ["event_tm", "event_seq_nb", "trade_dt"]
 # Width used when a whole key fits in one bucket (about 35,000 years).
 WHOLE_KEY_SECONDS = 1 << 40
+# Bucket of rows without an event time: after every real bucket.
+UNTIMED_BUCKET = (1 << 62)
 
 
 def timeline_rows(trades: DataFrame | None, quotes: DataFrame | None) -> DataFrame:
@@ -119,11 +126,14 @@ def bucket_widths(rows: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Da
 
 def _with_bucket(rows: DataFrame, width) -> DataFrame:
     """Add the key struct and the bucket: a fixed width in seconds, or a per-key width table."""
-    rows = rows.withColumn(SKEY, F.struct(*KEY))
+    rows = rows.withColumn(SKEY, F.struct(*KEY)).withColumn(KHASH, F.xxhash64(*KEY))
+    # Rows without an event time sort last (NULLS LAST), in a bucket after every other.
+    untimed = F.lit(UNTIMED_BUCKET).cast("long")
     if isinstance(width, DataFrame):
         rows = rows.join(width, [SKEY], "left")
-        return rows.withColumn(BUCKET, seconds_bucket(F.col("event_tm"), F.col("_width"))).drop("_width")
-    return rows.withColumn(BUCKET, seconds_bucket(F.col("event_tm"), width))
+        bucket = F.coalesce(seconds_bucket(F.col("event_tm"), F.col("_width")), untimed)
+        return rows.withColumn(BUCKET, bucket).drop("_width")
+    return rows.withColumn(BUCKET, F.coalesce(seconds_bucket(F.col("event_tm"), width), untimed))
 
 
 TIES = ["trade_pr", "bid_pr", "bid_size", "ask_pr", "ask_size"]
@@ -136,7 +146,7 @@ def _correct_grouped(rows: DataFrame) -> DataFrame:
     so on input already partitioned by them no further shuffle is needed.
     """
     best = F.max(F.struct("arrival_tm", *TIES)).alias("_best")
-    grouped = rows.groupBy("rec_type", *PART, "trade_dt", "event_tm", "event_seq_nb").agg(best)
+    grouped = rows.groupBy(*PART, "rec_type", "trade_dt", "event_tm", "event_seq_nb").agg(best)
     return grouped.select(
         "rec_type", "trade_dt", *[F.col(f"{SKEY}.{k}").alias(k) for k in KEY], "event_tm", "event_seq_nb",
         F.col("_best.arrival_tm").alias("arrival_tm"),
@@ -167,7 +177,7 @@ def _bucket_table(
     it moves, so these tables cost little next to the rows themselves.
     """
     # Last n trades of each bucket (the trades are already partitioned by bucket).
-    desc = Window.partitionBy(*PART).orderBy(F.desc("event_tm"), F.desc("event_seq_nb"), F.desc("trade_dt"))
+    desc = Window.partitionBy(*PART).orderBy(*[F.col(c).desc_nulls_first() for c in TRADE_ORDER])
     tails = (
         trades.withColumn("_rn", F.row_number().over(desc))
         .where(F.col("_rn") <= n)
@@ -180,9 +190,9 @@ def _bucket_table(
     # Number trade buckets per key with a running count; a trade bucket of rank
     # k takes ranks k-n..k-1, any other bucket (same count as the trade bucket
     # before it) takes k-n+1..k. Empty tails of other buckets are skipped.
-    wk = Window.partitionBy(SKEY).orderBy(BUCKET)
+    wk = Window.partitionBy(KHASH, SKEY).orderBy(BUCKET)
     ranked = buckets.withColumn("_k", F.count("_tail").over(wk.rowsBetween(Window.unboundedPreceding, 0)))
-    wr = Window.partitionBy(SKEY).orderBy("_k")
+    wr = Window.partitionBy(KHASH, SKEY).orderBy("_k")
     own = F.flatten(F.collect_list("_tail").over(wr.rangeBetween(-n, -1)))
     other = F.flatten(F.collect_list("_tail").over(wr.rangeBetween(-(n - 1), 0)))
     carry = F.when(F.col("_tail").isNotNull(), own).otherwise(other)
@@ -193,9 +203,11 @@ def _bucket_table(
     # parallel with the carry chain instead of after it.
     qdays = raw.where(F.col("rec_type") == "Q").select(*PART, "trade_dt").distinct()
     days = raw.where(F.col("rec_type") == "Q").select(*KEY, "trade_dt").distinct()
-    looked = close_lookup(days).select(F.struct(*KEY).alias(SKEY), "trade_dt", "close_dt", "closing_pr")
+    looked = close_lookup(days).select(
+        F.xxhash64(*KEY).alias(KHASH), F.struct(*KEY).alias(SKEY), "trade_dt", "close_dt", "closing_pr"
+    )
     closes = (
-        qdays.join(looked, [SKEY, "trade_dt"], "left")
+        qdays.join(looked, [KHASH, SKEY, "trade_dt"], "left")
         .select(*PART, F.struct("trade_dt", "close_dt", "closing_pr").alias("_c"))
         .groupBy(*PART)
         .agg(F.collect_list("_c").alias("_closes"))
@@ -234,10 +246,10 @@ def fill(
     both = timeline_rows(trades, quotes)
     width = bucket_seconds
     if width is None:
-        # One row per key, materialized once and broadcast only when its count allows.
-        width = materialize(bucket_widths(both, bucket_rows))
-        if width.count() <= DEFAULT_BROADCAST_ROWS:
-            width = F.broadcast(width)
+        # One row per key: broadcast when its size is proven, else shuffle-joined.
+        width = bucket_widths(both, bucket_rows)
+        small = bounded(width, DEFAULT_BROADCAST_ROWS)
+        width = F.broadcast(small) if small is not None else width
     raw = _with_bucket(both, width)
     # The rows move once, on (key, bucket); correction and both windows run in place.
     part = raw.repartition(*PART)
@@ -260,19 +272,25 @@ def fill(
     rows = rows.join(table.hint("shuffle_hash"), PART, "inner")
 
     # Moving average over trades: in-bucket window plus seeds carried from before.
-    wt = Window.partitionBy(*PART).orderBy("event_tm", "event_seq_nb", "trade_dt").rowsBetween(-(n - 1), 0)
+    wt = Window.partitionBy(*PART).orderBy(*[F.col(c).asc_nulls_last() for c in TRADE_ORDER]).rowsBetween(-(n - 1), 0)
     t = rows.where(F.col("rec_type") == "T")
+    # _r counts rows (it decides how many seeds are needed); _c counts priced rows.
     t = t.withColumn("_s", F.sum("trade_pr").over(wt).cast(SUM)).withColumn("_c", F.count("trade_pr").over(wt))
-    seeds = F.when(F.col("_c") < n, _last_n(F.coalesce("_carry", F.array().cast("array<decimal(17,14)>")), n - F.col("_c")))
-    seeds = F.coalesce(seeds, F.array().cast("array<decimal(17,14)>"))
-    total = F.col("_s") + _decimal_sum(seeds)
-    avg = (total / (F.col("_c") + F.size(seeds))).cast(MOVING_AVG)
-    t = t.withColumn("moving_avg", avg).drop("_s", "_c")
+    t = t.withColumn("_r", F.count(F.lit(1)).over(wt))
+    empty = F.array().cast("array<decimal(17,14)>")
+    seeds = F.when(F.col("_r") < n, _last_n(F.coalesce("_carry", empty), n - F.col("_r")))
+    seeds = F.filter(F.coalesce(seeds, empty), lambda x: x.isNotNull())
+    total = F.coalesce(F.col("_s"), F.lit(0).cast(SUM)) + _decimal_sum(seeds)
+    # A trade without a price has no average (its mean is unknown).
+    avg = F.when(F.col("trade_pr").isNotNull(), (total / (F.col("_c") + F.size(seeds))).cast(MOVING_AVG))
+    t = t.withColumn("moving_avg", avg).drop("_s", "_c", "_r")
     q = rows.where(F.col("rec_type") == "Q").withColumn("moving_avg", F.lit(None).cast(MOVING_AVG))
 
     # Forward fill: the last trade at or before each row, trades before quotes on equal time.
     kind = F.when(F.col("rec_type") == "T", 0).otherwise(1)
-    wf = Window.partitionBy(*PART).orderBy("event_tm", kind, "event_seq_nb", "trade_dt").rowsBetween(
+    wf = Window.partitionBy(*PART).orderBy(
+        F.col("event_tm").asc_nulls_last(), kind, F.col("event_seq_nb").asc_nulls_last(), F.col("trade_dt").asc_nulls_last()
+    ).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     last = F.last(F.when(F.col("rec_type") == "T", F.struct("trade_pr", "moving_avg")), ignorenulls=True).over(wf)
@@ -280,12 +298,19 @@ def fill(
     carried_pr = F.element_at(carry, -1)
     carried_avg = (_decimal_sum(carry) / F.size(carry)).cast(MOVING_AVG)
     out = t.unionByName(q).withColumn("_last", last)
-    out = out.withColumn("last_trade_pr", F.coalesce(F.col("_last.trade_pr"), carried_pr).cast(PRICE))
-    out = out.withColumn("last_moving_avg_pr", F.coalesce(F.col("_last.moving_avg"), carried_avg).cast(MOVING_AVG))
+    # A quote without an event time or a full key matches no trade and no close.
+    unmatched = (F.col("rec_type") == "Q") & (
+        F.col("event_tm").isNull() | F.col("symbol").isNull() | F.col("exchange").isNull()
+    )
+    last_pr = F.coalesce(F.col("_last.trade_pr"), carried_pr).cast(PRICE)
+    last_avg = F.coalesce(F.col("_last.moving_avg"), carried_avg).cast(MOVING_AVG)
+    out = out.withColumn("last_trade_pr", F.when(~unmatched, last_pr))
+    out = out.withColumn("last_moving_avg_pr", F.when(~unmatched, last_avg))
     if lookup is not None:
         mine = F.get(F.filter("_closes", lambda c: c["trade_dt"] == F.col("trade_dt")), 0)
-        out = out.withColumn("close_dt", F.when(F.col("rec_type") == "Q", mine["close_dt"]))
-        out = out.withColumn("closing_pr", F.when(F.col("rec_type") == "Q", mine["closing_pr"]))
+        keyed = (F.col("rec_type") == "Q") & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
+        out = out.withColumn("close_dt", F.when(keyed, mine["close_dt"]))
+        out = out.withColumn("closing_pr", F.when(keyed, mine["closing_pr"]))
     return out.drop("_last", "_carry", "_closes", *PART)
 
 
