@@ -185,7 +185,12 @@ def _bucket_table(
         .agg(F.array_sort(F.collect_list(F.struct("event_tm", "event_seq_nb", "trade_dt", "trade_pr"))).alias("_tail"))
         .select(*PART, F.transform("_tail", lambda x: x["trade_pr"]).alias("_tail"))
     )
-    buckets = raw.select(*PART).distinct().join(tails, PART, "left")
+    # One aggregation lists every (key, bucket) with the quote dates in it; the
+    # bucket list, the per-bucket quote days and the per-key quote days all
+    # read it, so the inputs are scanned for them once.
+    qd = F.when(F.col("rec_type") == "Q", F.col("trade_dt")).alias("_qd")
+    spots = raw.groupBy(*PART, qd, *KEY).agg(F.count_if(F.col("rec_type") == "Q").alias("_nq"))
+    buckets = spots.select(*PART).distinct().join(tails, PART, "left")
     # Carry: the tails of the last n trade buckets strictly before each bucket.
     # Number trade buckets per key with a running count; a trade bucket of rank
     # k takes ranks k-n..k-1, any other bucket (same count as the trade bucket
@@ -201,8 +206,9 @@ def _bucket_table(
         return table.select(*PART, "_carry")
     # Quote days come straight from the inputs, so the close lookup runs in
     # parallel with the carry chain instead of after it.
-    qdays = raw.where(F.col("rec_type") == "Q").select(*PART, "trade_dt").distinct()
-    days = raw.where(F.col("rec_type") == "Q").select(*KEY, "trade_dt").distinct()
+    quoted = spots.where(F.col("_nq") > 0)
+    qdays = quoted.select(*PART, F.col("_qd").alias("trade_dt")).distinct()
+    days = quoted.select(*KEY, F.col("_qd").alias("trade_dt")).distinct()
     looked = close_lookup(days).select(
         F.xxhash64(*KEY).alias(KHASH), F.struct(*KEY).alias(SKEY), "trade_dt", "close_dt", "closing_pr"
     )
