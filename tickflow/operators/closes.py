@@ -11,7 +11,7 @@ def daily_closes(trades: DataFrame, pick: str = "last") -> DataFrame:
 
     ``pick='last'``: price of the trade with the greatest (event_tm, event_seq_nb).
     ``pick='first'``: the day's earliest trade, the greatest event_seq_nb among
-    trades at that instant (the original report's choice).
+    trades at that instant (the legacy report's close).
     A grouped max_by/min_by: partial aggregation keeps the shuffle at one row
     per key and day per map task.
     """

@@ -3,7 +3,7 @@
 A later version of an event carries the same id and a later ``arrival_tm``.
 The default keeps exactly one row per id, breaking ties on arrival by the
 price and size columns; ``keep_ties`` keeps every row tied at the latest
-arrival, repeats included, as the original load did.
+arrival, repeats included (the legacy correction).
 """
 
 from collections.abc import Sequence

@@ -88,7 +88,7 @@ def batch_latest_keep_ties(batch: DataFrame, kind: TableKind) -> DataFrame:
 
 
 def append_batch(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
-    """The original load: the batch's latest versions (ties and repeats kept) appended to the store."""
+    """Legacy append load: the batch's latest versions (ties and repeats kept) appended to the store."""
     return stored.select(*kind.columns).unionByName(batch_latest_keep_ties(batch, kind))
 
 

@@ -3,7 +3,7 @@
 For every corrected quote: the price of the latest trade of its key at or
 before it, that trade's moving average, and the bid and ask minus a close --
 by default the key's close on its latest trading date before the quote's date.
-The original report's choices stay available: ``pick='first'`` (the day's
+Legacy report choices stay available as options: ``pick='first'`` (the day's
 earliest trade as close), ``close_date`` (one configured day's close for all
 dates) and ``how='inner'`` (drop quotes without a close).
 """

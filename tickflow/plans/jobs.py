@@ -4,7 +4,7 @@
   (the staging area is replaced as a whole, so a restart is safe); one audit
   row per feed batch.
 * ``eod_load_job``: staged batch -> stored trade and quote tables, merged
-  per date (or appended, as the original load did); one audit row per table
+  per date (or appended, the legacy mode); one audit row per table
   and date.
 * ``report_job``: stored tables -> quote report, written per date; one audit
   row per date.
@@ -92,7 +92,7 @@ def _load_one(spark: SparkSession, staged: DataFrame, kind: mg.TableKind, root:
 
 
 def eod_load_job(spark: SparkSession, staged: DataFrame, layout: Layout, mode: str = "merge", tables=("trades", "quotes")) -> None:
-    """Load a staged batch into the stored tables; ``mode='append'`` keeps the original behaviour.
+    """Load a staged batch into the stored tables; ``mode='append'`` is the legacy append load.
 
     Trades and quotes are loaded separately, each with one partitioned write
     that rewrites only the dates the batch touches.

@@ -61,7 +61,7 @@ def eod_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eod_load_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original load: the batch's latest versions appended, stored rows untouched."""
+    """Legacy append load: the batch's latest versions appended, stored rows untouched."""
     layout = fresh_layout(spark, tables_dir, "eod-append")
     jobs.eod_load_job(spark, table(spark, tables_dir, "tick_events"), layout, mode="append")
     return stored_form(spark, layout)

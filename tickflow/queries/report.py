@@ -35,7 +35,7 @@ def quote_report(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
 
 
 def quote_report_as_written(spark: SparkSession, tables_dir: str, close_date: str = DEFAULT_DATE) -> DataFrame:
-    """The report with the original choices: one day's earliest trade as close for all dates, inner join."""
+    """The report with the legacy choices: one day's earliest trade as close for all dates, inner join."""
     return rpt.quote_report(
         _trades(spark, tables_dir), _quotes(spark, tables_dir), pick="first", close_date=close_date, how="inner"
     )
@@ -74,7 +74,7 @@ def closing_price(spark: SparkSession, tables_dir: str, d: str | None = None) ->
 
 
 def closing_price_first(spark: SparkSession, tables_dir: str, d: str | None = None) -> DataFrame:
-    """The close as the original report chose it: the day's earliest trade."""
+    """The legacy close: the day's earliest trade."""
     return _closing(spark, tables_dir, "first", d)
 
 

@@ -46,7 +46,7 @@ def overwrite_dates(rows: DataFrame, root: str) -> DataFrame:
 
 
 def append_dates(rows: DataFrame, root: str) -> None:
-    """Append rows under their date folders (the original end-of-day load)."""
+    """Append rows under their date folders (the legacy end-of-day load)."""
     rows.write.mode("append").partitionBy("trade_dt").parquet(root)
 
 
