@@ -36,3 +36,15 @@ def test_rerun_appends_attempts_and_latest_wins(spark, data_root, scratch):
     assert {r.job_status for r in current_status(log).collect()} == {"succeeded"}
     assert read_audit(spark, layout.audit).select("job_id").distinct().count() == batches
     assert jobs.ingest_job(spark, lines, layout).count() == lines.count()
+
+
+def test_audit_rows_with_a_fixed_clock(spark):
+    from pyspark.sql import functions as F
+
+    from tickflow.sources.audit import audit_rows
+
+    ids = spark.createDataFrame([("2025-03-03", 5)], "date_text string, n long")
+    job = F.concat(F.lit("EOD_load_trades_"), F.col("date_text"))
+    row = audit_rows(ids, "succeeded", job, F.col("n"), at=F.lit("2025-03-04 01:02:03").cast("timestamp_ntz")).first()
+    assert (row.job_id, row.job_status, str(row.execution_time), row.row_count) == (
+        "EOD_load_trades_2025-03-03", "succeeded", "2025-03-04 01:02:03", 5)

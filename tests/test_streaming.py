@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import types as T
+
 from tests.compare import rows_of
 from tickflow import streaming as stm
 from tickflow.operators.corrections import apply_latest
-from tickflow.operators.merge import EVENTS, to_stored_form
+from tickflow.operators.merge import EVENTS
 from tickflow.plans import jobs
 from tickflow.queries.tables import SCHEMAS, table
 from tickflow.schema import CORRECTED_EVENT_COLUMNS, EVENT_SCHEMA
@@ -67,7 +69,7 @@ def test_latest_versions_any_order(spark, data_root, scratch):
     land(list(reversed(parts)), landing)
     src = stm.file_stream(spark, landing, EVENT_SCHEMA, files_per_trigger=1)
     stm.run_latest_versions(src, f"{scratch}/latest", f"{scratch}/ckpt").awaitTermination()
-    schema = EVENT_SCHEMA.__class__([f for f in EVENT_SCHEMA.fields if f.name in EVENTS.columns])
+    schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name in EVENTS.columns])
     got = read_dated(spark, f"{scratch}/latest", schema).select(*CORRECTED_EVENT_COLUMNS)
     assert rows_of(got.collect()) == rows_of(apply_latest(staged).collect())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tickflow import streaming as stm
 from tickflow.queries.eod import fresh_layout, stored_form
@@ -38,7 +39,7 @@ def streaming_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame
     root = fresh_folder(spark, "stream-latest")
     q = stm.run_latest_versions(_stream(spark, tables_dir, "tick_events"), f"{root}/latest", f"{root}/checkpoint")
     q.awaitTermination()
-    schema = EVENT_SCHEMA.__class__([f for f in EVENT_SCHEMA.fields if f.name in CORRECTED_EVENT_COLUMNS])
+    schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name in CORRECTED_EVENT_COLUMNS])
     return read_dated(spark, f"{root}/latest", schema).select(*CORRECTED_EVENT_COLUMNS)
 
 

@@ -16,12 +16,18 @@ SUCCEEDED = "succeeded"
 FAILED = "failed"
 
 
-def audit_rows(ids: DataFrame, status: str, job_id: Column, row_count: Column | None = None) -> DataFrame:
-    """Audit rows for the rows of ``ids``: ``job_id`` and ``row_count`` are expressions over it."""
+def audit_rows(
+    ids: DataFrame, status: str, job_id: Column, row_count: Column | None = None, at: Column | None = None
+) -> DataFrame:
+    """Audit rows for the rows of ``ids``: ``job_id`` and ``row_count`` are expressions over it.
+
+    ``execution_time`` is the session's local clock unless ``at`` gives a fixed time.
+    """
+    clock = at if at is not None else F.localtimestamp()
     return ids.select(
         job_id.alias("job_id"),
         F.lit(status).alias("job_status"),
-        F.localtimestamp().alias("execution_time"),
+        clock.cast("timestamp_ntz").alias("execution_time"),
         (row_count if row_count is not None else F.lit(None)).cast("long").alias("row_count"),
     )
 
