@@ -287,8 +287,11 @@ def fill(
     seeds = F.when(F.col("_r") < n, _last_n(F.coalesce("_carry", empty), n - F.col("_r")))
     seeds = F.filter(F.coalesce(seeds, empty), lambda x: x.isNotNull())
     total = F.coalesce(F.col("_s"), F.lit(0).cast(SUM)) + _decimal_sum(seeds)
+    # Only a bucket's first n-1 trades need seeds; the rest average their own window.
     # A trade without a price has no average (its mean is unknown).
-    avg = F.when(F.col("trade_pr").isNotNull(), (total / (F.col("_c") + F.size(seeds))).cast(MOVING_AVG))
+    seeded = (total / (F.col("_c") + F.size(seeds))).cast(MOVING_AVG)
+    plain = (F.col("_s") / F.col("_c")).cast(MOVING_AVG)
+    avg = F.when(F.col("trade_pr").isNull(), F.lit(None)).when(F.col("_r") >= n, plain).otherwise(seeded)
     t = t.withColumn("moving_avg", avg).drop("_s", "_c", "_r")
     q = rows.where(F.col("rec_type") == "Q").withColumn("moving_avg", F.lit(None).cast(MOVING_AVG))
 
@@ -313,11 +316,17 @@ def fill(
     out = out.withColumn("last_trade_pr", F.when(~unmatched, last_pr))
     out = out.withColumn("last_moving_avg_pr", F.when(~unmatched, last_avg))
     if lookup is not None:
-        mine = F.get(F.filter("_closes", lambda c: c["trade_dt"] == F.col("trade_dt")), 0)
+        # Usually a bucket holds quotes of one date: take that entry directly and
+        # search the array only otherwise.
+        first = F.get(F.col("_closes"), 0)
+        only = (F.size("_closes") == 1) & (first["trade_dt"] == F.col("trade_dt"))
+        mine = F.when(only, first).otherwise(
+            F.get(F.filter("_closes", lambda c: c["trade_dt"] == F.col("trade_dt")), 0)
+        )
         keyed = (F.col("rec_type") == "Q") & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
-        out = out.withColumn("close_dt", F.when(keyed, mine["close_dt"]))
-        out = out.withColumn("closing_pr", F.when(keyed, mine["closing_pr"]))
-    return out.drop("_last", "_carry", "_closes", *PART)
+        out = out.withColumn("_mine", F.when(keyed, mine))
+        out = out.withColumn("close_dt", F.col("_mine.close_dt")).withColumn("closing_pr", F.col("_mine.closing_pr"))
+    return out.drop("_last", "_carry", "_closes", "_mine", *PART)
 
 
 def trade_moving_avg(trades: DataFrame, n: int = 2, *, correct: bool = True, bucket_seconds: int | None = None) -> DataFrame:
