@@ -126,7 +126,9 @@ def report_job(
     job = F.concat(F.lit("analytical_ETL_report_"), F.col("date_text"))
     try:
         report = quote_report(trades, quotes, quote_filter=quote_filter, **options)
-        written = overwrite_dates(report.select(*REPORT_COLUMNS), layout.report)
+        # Files keep the display order inside each date: symbol, exchange, newest quote first.
+        order = ["symbol", "exchange", F.col("event_tm").desc(), "event_seq_nb"]
+        written = overwrite_dates(report.select(*REPORT_COLUMNS), layout.report, order)
     except Exception:
         scope = quotes.where(quote_filter) if quote_filter is not None else quotes
         _record(audit_rows(dates_in(scope), FAILED, job), layout)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 
 def read_dated(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -20,23 +19,28 @@ def read_dated(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     A store that does not exist yet reads as empty.
     """
     cols = [f.name for f in schema.fields]
-    try:
-        return spark.read.schema(schema).option("basePath", root).parquet(root).select(*cols)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
+    if not exists(spark, root):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*cols)
 
 
-def overwrite_dates(rows: DataFrame, root: str) -> DataFrame:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def overwrite_dates(rows: DataFrame, root: str, order: list | None = None) -> DataFrame:
     """Replace the dates present in ``rows`` under ``root``; returns the materialized rows.
 
     ``rows`` may be computed from the same folder: it is checkpointed before
-    the write, so the overwrite never reads files it is replacing.
+    the write, so the overwrite never reads files it is replacing. Each task
+    sorts its rows by date (then ``order``) so it writes one file per date.
     """
     rows = rows.checkpoint(eager=True)
     (
-        rows.sortWithinPartitions("trade_dt")
+        rows.sortWithinPartitions("trade_dt", *(order or []))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_dt")
