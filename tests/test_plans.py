@@ -43,3 +43,18 @@ def test_staged_type_read_prunes_folders(spark, data_root, scratch):
     df = read_staged(spark, root, "Q")
     assert "PartitionFilters: [isnotnull(partition" in plan(df)
     assert {r.partition for r in df.select("partition").distinct().collect()} == {"Q"}
+
+
+def test_merge_reads_only_touched_date_folders(spark, data_root, scratch):
+    from tickflow.operators import merge as mg
+    from tickflow.schema import TRADE_SCHEMA
+    from tickflow.sources.stored import adopt, read_dated
+
+    folder = f"{data_root}/sf0.001"
+    root = os.path.join(scratch, "trade")
+    adopt(table(spark, folder, "eod_trades"), root)
+    stored = read_dated(spark, root, TRADE_SCHEMA)
+    batch = mg.batch_rows(table(spark, folder, "tick_events"), mg.TRADES)
+    p = plan(mg.pool(batch, stored, mg.TRADES))
+    filters = [part.split("]")[0] for part in p.split("PartitionFilters: [")[1:]]
+    assert any("trade_dt" in f and ("INSET" in f or " IN (" in f) for f in filters)

@@ -58,16 +58,28 @@ def touched_dates(batch: DataFrame) -> DataFrame:
     return batch.select("trade_dt").distinct()
 
 
-def _on_dates(stored: DataFrame, dates: DataFrame, keep: bool) -> DataFrame:
-    # A join on the partition column: with a partitioned store, dynamic
-    # partition pruning skips the folders of other dates.
-    how = "left_semi" if keep else "left_anti"
-    return stored.join(F.broadcast(dates), "trade_dt", how)
+# A batch touching more dates than this is matched by a join instead of a list.
+MAX_LISTED_DATES = 100_000
+
+
+def on_dates(stored: DataFrame, dates: DataFrame, keep: bool) -> DataFrame:
+    """Stored rows on (``keep``) or off the given dates.
+
+    A proven-small date list becomes a literal IN filter on the partition
+    column, so a date-partitioned store reads only the touched folders.
+    Rows without a date never match a date, and stay with the untouched ones.
+    """
+    listed = dates.limit(MAX_LISTED_DATES + 1).collect()
+    if len(listed) > MAX_LISTED_DATES:
+        return stored.join(dates, "trade_dt", "left_semi" if keep else "left_anti")
+    days = [r.trade_dt for r in listed if r.trade_dt is not None]
+    on = F.col("trade_dt").isin(days) if days else F.lit(False)
+    return stored.where(on) if keep else stored.where(F.coalesce(~on, F.lit(True)))
 
 
 def pool(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
     """Batch rows plus stored rows of the dates the batch touches."""
-    stored_touched = _on_dates(stored.select(*kind.columns), touched_dates(batch), True)
+    stored_touched = on_dates(stored.select(*kind.columns), touched_dates(batch), True)
     return batch.select(*kind.columns).unionByName(stored_touched)
 
 
@@ -78,7 +90,7 @@ def merged_dates(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFr
 
 def merge(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
     """The whole stored table after the merge: untouched dates as stored, touched dates merged."""
-    untouched = _on_dates(stored.select(*kind.columns), touched_dates(batch), False)
+    untouched = on_dates(stored.select(*kind.columns), touched_dates(batch), False)
     return untouched.unionByName(merged_dates(batch, stored, kind))
 
 
@@ -129,7 +141,7 @@ def merge_summary(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataF
     per event id, then per date.
     """
     dates = touched_dates(batch)
-    before = _on_dates(stored.select(*kind.columns), dates, True)
+    before = on_dates(stored.select(*kind.columns), dates, True)
     kept = merged_dates(batch, stored, kind)
     tagged = kept.select(*kind.columns, F.lit(1).alias("_k"), F.lit(0).alias("_s")).unionByName(
         before.select(*kind.columns, F.lit(0).alias("_k"), F.lit(1).alias("_s"))

@@ -80,7 +80,7 @@ def _load_one(spark: SparkSession, staged: DataFrame, kind: mg.TableKind, root:
         elif mode == "append":
             latest = mg.batch_latest_keep_ties(batch, kind).checkpoint(eager=True)
             append_dates(latest, root)
-            after = read_dated(spark, root, schema).join(F.broadcast(mg.touched_dates(latest)), "trade_dt", "left_semi")
+            after = mg.on_dates(read_dated(spark, root, schema), mg.touched_dates(latest), True)
             counts = after.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n"))
         else:
             raise ValueError("mode must be 'merge' or 'append'")
