@@ -106,3 +106,17 @@ def test_trade_seen_by_quote_at_same_instant(spark):
     q = spark.createDataFrame([(day, "A", "X", at, 1, arrival, Decimal("9"), 1, Decimal("11"), 1)], QUOTE_SCHEMA)
     r = fill(t, q).where("rec_type = 'Q'").collect()[0]
     assert r.last_trade_pr == Decimal("10")
+
+
+@pytest.mark.parametrize("bucket", [1, 60])
+def test_one_date_equals_the_full_report_of_that_date(spark, bucket):
+    from pyspark.sql import functions as F
+
+    trades, quotes = make_ticks(3)
+    t = spark.createDataFrame(trades, TRADE_SCHEMA)
+    q = spark.createDataFrame(quotes, QUOTE_SCHEMA)
+    day = F.col("trade_dt") == F.lit("2025-03-04").cast("date")
+    full = quote_report(t, q, bucket_seconds=bucket).where(day)
+    one = quote_report(t, q, bucket_seconds=bucket, quote_filter=day)
+    assert one.count() > 0
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)

@@ -243,7 +243,8 @@ def fill(
     ``closing_pr``; ``closes_from_trades`` turns the corrected trades into the
     closes table that ``close_lookup`` expects as its second argument.
     ``quote_filter`` keeps only matching quotes; all trades still count, so
-    values equal those of the full run.
+    their values equal those of the full run (trade rows are then only those
+    sharing a bucket with a kept quote).
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -257,8 +258,16 @@ def fill(
         small = bounded(width, DEFAULT_BROADCAST_ROWS)
         width = F.broadcast(small) if small is not None else width
     raw = _with_bucket(both, width)
+    main = raw
+    if quote_filter is not None and trades is not None and quotes is not None:
+        # Only trades in buckets that hold a reported quote need to move; earlier
+        # history reaches them through the bucket table. Applied when the bucket
+        # list is proven small enough to broadcast.
+        wanted = bounded(raw.where(F.col("rec_type") == "Q").select(*PART).distinct(), DEFAULT_BROADCAST_ROWS)
+        if wanted is not None:
+            main = raw.join(F.broadcast(wanted), PART, "left_semi")
     # The rows move once, on (key, bucket); correction and both windows run in place.
-    part = raw.repartition(*PART)
+    part = main.repartition(*PART)
     rows = _correct_grouped(part) if correct else part.select(*TIMELINE_COLUMNS, *PART)
     # Side tables come from the inputs directly, so the big exchange has one
     # consumer; the trades alone are partitioned the same way and corrected.
