@@ -34,6 +34,19 @@ def quote_report(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     return rpt.quote_report(_trades(spark, tables_dir), _quotes(spark, tables_dir), n=n)
 
 
+def quote_report_window(
+    spark: SparkSession, tables_dir: str, start: str = "2025-03-24", end: str = "2025-03-28"
+) -> DataFrame:
+    """The quote report for quotes of trade dates start..end (inclusive), using all earlier history.
+
+    A backfill of several days: the rows equal the full report's rows of those
+    dates, while only trades sharing a bucket with those quotes are shuffled.
+    """
+    day = F.col("trade_dt")
+    window = (day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date"))
+    return rpt.quote_report(_trades(spark, tables_dir), _quotes(spark, tables_dir), quote_filter=window)
+
+
 def quote_report_as_written(spark: SparkSession, tables_dir: str, close_date: str = DEFAULT_DATE) -> DataFrame:
     """The report with the legacy choices: one day's earliest trade as close for all dates, inner join."""
     return rpt.quote_report(
