@@ -109,7 +109,12 @@ def run_eod_merge(staged: DataFrame, layout: jobs.Layout, checkpoint: str, *, on
     spark = staged.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        jobs.eod_load_job(spark, batch, layout)
+        # Trades and quotes both read the micro-batch; keep it for the handler only.
+        batch = batch.persist()
+        try:
+            jobs.eod_load_job(spark, batch, layout)
+        finally:
+            batch.unpersist()
 
     writer = staged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, once).start()
