@@ -70,7 +70,7 @@ def quote_report(
         n=n,
         correct=correct,
         bucket_seconds=bucket_seconds,
-        **({"bucket_rows": bucket_rows} if bucket_rows else {}),
+        bucket_rows=bucket_rows,
         close_lookup=close_lookup(pick, close_date),
         closes_from_trades=lambda t: daily_closes(t, pick),
         quote_filter=quote_filter,

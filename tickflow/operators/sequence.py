@@ -57,8 +57,13 @@ TIMELINE_COLUMNS = [
     "ask_size",
 ]
 
-# Target rows per (key, bucket): one window partition, sorted in one task.
+# Target rows per (key, bucket), one window partition sorted in one task. The
+# automatic target is about 64 buckets per core over all rows, clamped: small
+# jobs keep groups near Spark's in-memory window buffer (4,096 rows), large ones
+# stop at 500,000 rows so the busiest key's bucket tables stay small.
 DEFAULT_BUCKET_ROWS = 500_000
+MIN_BUCKET_ROWS = 4_096
+BUCKETS_PER_CORE = 64
 # Order of a key's trades; NULLs sort last, as in standard SQL.
 TRADE_ORDER = ["event_tm", "event_seq_nb", "trade_dt"]
 # Width used when a whole key fits in one bucket (about 35,000 years).
@@ -107,20 +112,32 @@ def quote_trade_timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return timeline_rows(trades, quotes).distinct()
 
 
-def bucket_widths(rows: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def bucket_widths(rows: DataFrame, bucket_rows: int | None = None) -> DataFrame:
     """Per key: the bucket width in seconds that gives about ``bucket_rows`` rows per bucket.
 
-    One row per key, from a partially aggregated count and time span.
+    One row per key, from a partially aggregated count and time span. Without
+    ``bucket_rows`` the target follows the data and the cluster:
+    ``BUCKETS_PER_CORE`` buckets per core over all rows, between
+    ``MIN_BUCKET_ROWS`` and ``DEFAULT_BUCKET_ROWS``, so a small job still
+    spreads its hottest key over the cores and a large one keeps each window
+    partition bounded.
     """
     stats = rows.groupBy(F.struct(*KEY).alias(SKEY)).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(epoch_seconds(F.col("event_tm"))).alias("_lo"),
         F.max(epoch_seconds(F.col("event_tm"))).alias("_hi"),
     )
+    if bucket_rows is None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        total = F.sum("_n").over(Window.partitionBy())
+        target = F.least(F.lit(DEFAULT_BUCKET_ROWS), F.greatest(F.lit(MIN_BUCKET_ROWS), F.ceil(total / (BUCKETS_PER_CORE * cores))))
+    else:
+        target = F.lit(bucket_rows)
+    stats = stats.withColumn("_target", target.cast("long"))
     span = F.col("_hi") - F.col("_lo") + 1
     width = F.when(
-        F.col("_n") <= bucket_rows, F.lit(WHOLE_KEY_SECONDS)
-    ).otherwise(F.greatest(F.lit(1).cast("long"), F.floor(span * bucket_rows / F.col("_n")).cast("long")))
+        F.col("_n") <= F.col("_target"), F.lit(WHOLE_KEY_SECONDS)
+    ).otherwise(F.greatest(F.lit(1).cast("long"), F.floor(span * F.col("_target") / F.col("_n")).cast("long")))
     return stats.select(SKEY, F.coalesce(width, F.lit(WHOLE_KEY_SECONDS)).alias("_width"))
 
 
@@ -228,7 +245,7 @@ def fill(
     n: int = 2,
     correct: bool = True,
     bucket_seconds: int | None = None,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     close_lookup: Callable[[DataFrame], DataFrame] | None = None,
     closes_from_trades: Callable[[DataFrame], DataFrame] | None = None,
     quote_filter: Column | None = None,
