@@ -48,3 +48,16 @@ def test_audit_rows_with_a_fixed_clock(spark):
     row = audit_rows(ids, "succeeded", job, F.col("n"), at=F.lit("2025-03-04 01:02:03").cast("timestamp_ntz")).first()
     assert (row.job_id, row.job_status, str(row.execution_time), row.row_count) == (
         "EOD_load_trades_2025-03-03", "succeeded", "2025-03-04 01:02:03", 5)
+
+
+def test_load_audit_counts_equal_rows_after_the_merge(spark, data_root):
+    from tickflow.queries import eod
+
+    folder = f"{data_root}/sf0.001"
+    audit = {r.job_id: (r.job_status, r.row_count) for r in eod.load_audit(spark, folder).collect()}
+    summary = eod.merge_summary(spark, folder).collect()
+    expected = {
+        f"EOD_load_{'trades' if r.rec_type == 'T' else 'quotes'}_{r.trade_dt.isoformat()}": ("succeeded", r.rows_after)
+        for r in summary
+    }
+    assert audit == expected
