@@ -61,3 +61,25 @@ def test_load_audit_counts_equal_rows_after_the_merge(spark, data_root):
         for r in summary
     }
     assert audit == expected
+
+
+def test_report_write_replaces_only_its_dates(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.compare import rows_of
+    from tickflow.schema import REPORT_SCHEMA
+    from tickflow.sources.stored import read_dated
+
+    folder = f"{data_root}/sf0.001"
+    layout = jobs.Layout.under(os.path.join(scratch, "lake"))
+    trades, quotes = table(spark, folder, "eod_trades"), table(spark, folder, "eod_quotes")
+    full = jobs.report_job(spark, trades, quotes, layout)
+    dates = sorted(r.trade_dt for r in full.select("trade_dt").distinct().collect())
+    before = rows_of(read_dated(spark, layout.report, REPORT_SCHEMA).collect())
+    one = F.col("trade_dt") == F.lit(dates[-1])
+    written = jobs.report_job(spark, trades, quotes, layout, quote_filter=one)
+    assert {r.trade_dt for r in written.select("trade_dt").distinct().collect()} == {dates[-1]}
+    assert rows_of(read_dated(spark, layout.report, REPORT_SCHEMA).collect()) == before
+    ids = [r.job_id for r in read_audit(spark, layout.audit).collect()]
+    assert ids.count(f"analytical_ETL_report_{dates[-1].isoformat()}") == 2
+    assert ids.count(f"analytical_ETL_report_{dates[0].isoformat()}") == 1
