@@ -2,7 +2,7 @@
 
 A key (symbol, exchange) is one ordered series across days. Ordering a whole
 key in one window puts the busiest symbol's entire history in one task, so the
-series is cut into fixed time buckets instead:
+series is cut into time buckets instead:
 
 * every row is hash-partitioned once on (symbol, exchange, bucket), and
   corrections, the moving average and the forward fill all run inside that
