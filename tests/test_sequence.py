@@ -120,3 +120,13 @@ def test_one_date_equals_the_full_report_of_that_date(spark, bucket):
     one = quote_report(t, q, bucket_seconds=bucket, quote_filter=day)
     assert one.count() > 0
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_empty_sides(spark):
+    trades, quotes = make_ticks(4, n_trades=20, n_quotes=20)
+    t = spark.createDataFrame(trades, TRADE_SCHEMA)
+    q = spark.createDataFrame(quotes, QUOTE_SCHEMA)
+    no_trades = quote_report(t.limit(0), q).collect()
+    assert len(no_trades) == len({x[:5] for x in quotes})
+    assert all(r.last_trade_pr is None and r.bid_pr_movement is None for r in no_trades)
+    assert quote_report(t, q.limit(0)).count() == 0
