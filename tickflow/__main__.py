@@ -7,7 +7,8 @@
 
 The data root holds staging/, trade/, quote/, report/ and job_log/. The Spark
 session comes from the environment (spark-submit settings); it must name a
-shared ``spark.checkpoint.dir``.
+shared ``spark.checkpoint.dir``. The web UI stays off unless ``--ui`` is given
+(put it before the job name).
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ def main(argv: list[str] | None = None) -> None:
     group = p.add_mutually_exclusive_group()
     group.add_argument("--date", help="rebuild only this trade date")
     group.add_argument("--from", dest="start", help="rebuild this trade date and later ones")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tickflow-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tickflow-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     layout = jobs.Layout.under(args.root)
     if args.job == "ingest":
         jobs.ingest_job(spark, read_feed_files(spark, args.landing), layout)
