@@ -32,13 +32,16 @@ def positions(
     def sort_cols(cols):
         return [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in cols]
 
+    every = [c for level in levels for c, _ in level]
+    # One pass over the rows counts the finest groups; coarser counts are sums of those.
+    finest = df.groupBy(*every).agg(F.count(F.lit(1)).alias("_n"))
     keys: list[tuple[str, bool]] = []
     offsets = None
     for level in levels:
         prev = [c for c, _ in keys]
         keys = keys + list(level)
         names = [c for c, _ in keys]
-        counts = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+        counts = finest if names == every else finest.groupBy(*names).agg(F.sum("_n").alias("_n"))
         if prev:
             counts = counts.withColumn("_lk", F.struct(*prev)).join(
                 offsets.withColumn("_lk", F.struct(*prev)).drop(*prev), "_lk", "inner"
