@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import bpe, decontamination, hosts, language, licenses, quality, toxicity, warc
+from tickflow.llm import bpe, decontamination, hosts, language, licenses, near_duplicates, quality, toxicity, warc
 from tickflow.llm.scratch import Scratch
 from tickflow.llm.toxicity import in_fold
 
@@ -66,6 +66,15 @@ def host_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"), (~base & F.col("host_kept")).alias("kept"), "host_rate")
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked from a shingle similarity of 0.85 on.
+
+    Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id), ``kept`` (true for that one).
+    """
+    linked = near_duplicates.link_near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
+    return linked.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's expected quality grade and whether it is good enough to keep.
 
