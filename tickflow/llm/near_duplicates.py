@@ -166,9 +166,12 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-6)
     groups = connected_components(links, scratch, "first")
     grouped = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", "n", "own", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy(F.col("band").alias("of_band")).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    open_rows = scratch.save(grouped.join(mixed, F.col("band") == F.col("of_band"), "left_semi"), "open")
+    bands = signed.select(F.col("doc_id").alias("of"), "bands").dropDuplicates(["of"])
+    open_rows = grouped.join(mixed, F.col("band") == F.col("of_band"), "left_semi").join(bands, F.col("id") == F.col("of")).drop("of")
+    open_rows = scratch.save(open_rows, "open")
     side = lambda end: open_rows.select(*[F.col(c).alias(f"{c}_{end}") for c in open_rows.columns])
-    across = (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & _possible(percent)
+    once = F.get(F.array_intersect("bands_a", "bands_b"), F.lit(0)) == F.col("band_a")  # a pair meets in the first band it shares
+    across = (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & _possible(percent) & once
     rest = side("a").join(side("b"), across).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     more = similar(scratch.save(rest, "rest"), "more-links")
 
