@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import bpe, decontamination, hosts, language, licenses, near_duplicates, quality, toxicity, warc
+from tickflow.llm import bpe, decontamination, hosts, language, licenses, near_duplicates, quality, repeated_lines, toxicity, warc
 from tickflow.llm.scratch import Scratch
 from tickflow.llm.toxicity import in_fold
 
@@ -55,6 +55,14 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without later copies of passages of 50 words or more.
+
+    Columns: ``doc_id``, ``text`` (what is left), ``n_lines`` (before), ``n_dropped``.
+    """
+    return repeated_lines.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
 def host_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text measures, and whether its own rules and its host let it stay.
 
