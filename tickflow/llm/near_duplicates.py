@@ -76,11 +76,11 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 least = _signature(shingles)
                 rows = (mix(least[: BANDS * ROWS]) * weights).reshape(BANDS, ROWS)
                 bands.append(mix(rows.sum(axis=1, dtype=np.uint64)).view(np.int64))
-                packed.append((least >> np.uint64(48)).astype(np.uint16).tobytes())
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(others, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
+                packed.append((least >> np.uint64(48)).astype(np.uint16).view(np.int16))
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(others, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.list_(pa.int16()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "set_key2", "bands", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_key long, set_key2 long, bands array<long>, signature binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_key long, set_key2 long, bands array<long>, signature array<smallint>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -95,21 +95,16 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"id {id_type}, shingles array<long>")
 
 
-def _likely(pairs: DataFrame, limits: list[int]) -> DataFrame:
-    """The pairs ``a``, ``b`` whose signatures keep the posterior above the miss probability."""
-    id_type = pairs.schema["a"].dataType.simpleString()
+def _likely(limits: list[int]) -> Column:
+    """Whether ``signature_a`` and ``signature_b`` keep the posterior above the miss probability after each batch.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(x.as_py() for x in batch.column(name)), np.uint16).reshape(-1, SIGNATURE) for name in ("signature_a", "signature_b"))
-            stay, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, int)
-            for k, limit in enumerate(limits):
-                part = slice(k * BATCH, (k + 1) * BATCH)
-                matches = matches + (left[stay, part] == right[stay, part]).sum(axis=1)
-                stay, matches = stay[matches >= limit], matches[matches >= limit]
-            yield batch.select(["a", "b"]).take(pa.array(stay))
-
-    return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(run, f"a {id_type}, b {id_type}")
+    The conditions are tried in turn, so most pairs end with the first.
+    """
+    matches = lambda n: F.size(F.filter(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.get("signature_a", i) == F.get("signature_b", i)))
+    likely = matches(BATCH) >= limits[0]
+    for k, limit in enumerate(limits[1:], 2):
+        likely &= matches(k * BATCH) >= limit
+    return likely
 
 
 def _possible(percent: int) -> Column:
@@ -149,29 +144,30 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-6)
     signatures = scratch.save(linked.join(ids, F.col("doc_id") == F.col("candidate"), "left_semi").select(F.col("doc_id").alias("id"), "signature").dropDuplicates(["id"]), "candidate-signatures")
     limits = least_matches(percent / 100, miss)
 
-    def similar(pairs: DataFrame, name: str) -> DataFrame:
-        side = lambda table, column, end: table.select(F.col("id").alias(f"id_{end}"), F.col(column).alias(f"{column}_{end}"))
-        joined = lambda rows, table, column: rows.join(side(table, column, "a"), F.col("a") == F.col("id_a")).join(side(table, column, "b"), F.col("b") == F.col("id_b"))
-        likely = scratch.save(_likely(joined(pairs, signatures, "signature"), limits), f"{name}-likely")
+    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        side = lambda end: table.select(F.col("id").alias(f"id_{end}"), F.col(column).alias(f"{column}_{end}"))
+        return pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
+
+    def similar(likely: DataFrame, name: str) -> DataFrame:
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
         union = F.size("shingles_a") + F.size("shingles_b") - common
-        return scratch.save(joined(likely, sets, "shingles").where(100 * common >= percent * union).select("a", "b"), name)
+        return scratch.save(with_both(likely, sets, "shingles").where(100 * common >= percent * union).select("a", "b"), name)
 
     middle = members.groupBy(F.col("band").alias("of_band")).agg(F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "id", "n", "own")).alias("middle"))
     stars = members.join(middle, F.col("band") == F.col("of_band")).where("id != middle.id")
     stars = stars.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("own").alias("own_a"), F.col("middle.id").alias("b"), F.col("middle.n").alias("n_b"), F.col("middle.own").alias("own_b"))
     stars = scratch.save(stars.where(_possible(percent)).select("a", "b").distinct(), "stars")
-    links = similar(stars, "star-links")
+    links = similar(scratch.save(with_both(stars, signatures, "signature").where(_likely(limits)).select("a", "b"), "likely-stars"), "star-links")
 
     groups = connected_components(links, scratch, "first")
     grouped = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", "n", "own", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy(F.col("band").alias("of_band")).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    bands = signed.select(F.col("doc_id").alias("of"), "bands").dropDuplicates(["of"])
+    bands = signed.select(F.col("doc_id").alias("of"), "bands", "signature").dropDuplicates(["of"])
     open_rows = grouped.join(mixed, F.col("band") == F.col("of_band"), "left_semi").join(bands, F.col("id") == F.col("of")).drop("of")
     open_rows = scratch.save(open_rows, "open")
     side = lambda end: open_rows.select(*[F.col(c).alias(f"{c}_{end}") for c in open_rows.columns])
     once = F.get(F.array_intersect("bands_a", "bands_b"), F.lit(0)) == F.col("band_a")  # a pair meets in the first band it shares
-    across = (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & _possible(percent) & once
+    across = (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & _possible(percent) & once & _likely(limits)
     rest = side("a").join(side("b"), across).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     more = similar(scratch.save(rest, "rest"), "more-links")
 
