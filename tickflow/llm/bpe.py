@@ -26,7 +26,7 @@ from tickflow.llm.hashing import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Cached arcs, and cached pieces, of one transducer; at the limit the cache starts anew.
-MAX_ARCS, MAX_PIECES = 800_000, 1_000_000
+MAX_ARCS, MAX_PIECES = 250_000, 300_000
 #: Bytes read before a state looks for tokens that are already certain.
 LOOKAHEAD = 24
 #: Characters that are split at a time.
@@ -211,7 +211,12 @@ def _transducer(rank_lines: tuple[bytes, ...], pattern: str) -> Transducer:
     return Transducer(parse_ranks(list(rank_lines)), pattern)
 
 
-def _rank_lines(docs: DataFrame, rank_file: str) -> tuple[bytes, ...]:
+@lru_cache(maxsize=2)
+def _vocabulary(rank_lines: tuple[bytes, ...]) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(list(rank_lines)).items()}
+
+
+def _rank_lines(rank_file: str) -> tuple[bytes, ...]:
     """The vocabulary, read once where the job is planned; its size does not follow the data."""
     with open(rank_file, "rb") as lines:
         return tuple(lines.read().splitlines())
@@ -227,7 +232,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     Special tokens are ordinary text. A null or empty text has no tokens (zero bytes). Rows that
     repeat are encoded each; columns other than ``doc_id`` and ``text`` are left out.
     """
-    lines = _rank_lines(docs, rank_file)
+    lines = _rank_lines(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(lines, pattern)
@@ -245,10 +250,10 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     Null tokens give an empty text.
     """
-    lines = _rank_lines(encoded, rank_file)
+    lines = _rank_lines(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _transducer(lines, SPLIT_PATTERN).tokens
+        vocabulary = _vocabulary(lines)
         for batch in text_slices(batches, "tokens"):
             texts = []
             for packed in batch.column("tokens"):
