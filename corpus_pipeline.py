@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import bpe, decontamination, near_duplicates, repeated_lines, toxicity
 from tickflow.llm.queries import rank_file
-from tickflow.llm.scratch import Scratch
+from tickflow.llm.scratch import Scratch, lookup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents whose toxicity score stays below 0.7; the classifier learns from the labels."""
     scores = toxicity.score(docs, toxicity.fit(docs, _table(spark, tables_dir, "labels")))
     toxic = Scratch(spark, "toxic").save(scores.where("score >= 0.7").select(F.col("doc_id").alias("toxic_id")).distinct(), "ids")
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    return docs.join(lookup(toxic), F.col("doc_id") == F.col("toxic_id"), "left_anti")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,14 +43,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """One document, that with the smallest id, of each group linked by a shingle similarity of 0.8 or more."""
     linked = near_duplicates.link_near_duplicates(docs)
     copies = Scratch(spark, "copies").save(linked.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct(), "ids")
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return docs.join(lookup(copies), F.col("doc_id") == F.col("copy_id"), "left_anti")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item (less than 0.8 of its shingles)."""
     leaks = decontamination.find_leaks(docs, _table(spark, tables_dir, "benchmark"))
     leaking = Scratch(spark, "leaking").save(leaks.select(F.col("doc_id").alias("leaking_id")).distinct(), "ids")
-    return docs.join(leaking, F.col("doc_id") == F.col("leaking_id"), "left_anti")
+    return docs.join(lookup(leaking), F.col("doc_id") == F.col("leaking_id"), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.grams import BLANK, split_words
 from tickflow.llm.hashing import text_slices
-from tickflow.llm.scratch import Scratch
+from tickflow.llm.scratch import Scratch, lookup
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -108,4 +108,4 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 texts.append(text if len(kept) == len(split) else "\n".join(kept)), lines.append(len(split)), dropped.append(len(split) - len(kept))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())], ["doc_id", "text", "n_lines", "n_dropped"])
 
-    return docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "firsts", "lasts").mapInArrow(run, f"doc_id {id_type}, text string, n_lines long, n_dropped long")
+    return docs.select("doc_id", "text").join(lookup(spans), F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "firsts", "lasts").mapInArrow(run, f"doc_id {id_type}, text string, n_lines long, n_dropped long")

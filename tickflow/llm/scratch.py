@@ -10,10 +10,20 @@ not read are deleted as soon as they have served.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.sources.workspace import fresh_folder
 
 
+#: Rows of ids and a few numbers or short lists, well under 100 MB, that every executor can hold.
+BROADCAST_ROWS = 1_000_000
+
+
+def lookup(table: DataFrame) -> DataFrame:
+    """A narrow saved table as the small side of a join: copied to all executors if its counted rows allow, else shuffled."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 class Scratch:
     """A new folder of named Parquet tables for one run of one job."""
 
