@@ -51,7 +51,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(docs: DataFrame, ratings: DataFrame, grade: Column, rows: int = 4000, steps: int = 300, decay: float = 1e-5) -> QualityModel:
+def fit(docs: DataFrame, ratings: DataFrame, grade: Column, rows: int = 2500, steps: int = 200, decay: float = 1e-5) -> QualityModel:
     """Fit on up to ``rows`` rated documents of each grade (a bounded sample; see ``labelled_sample``).
 
     ``grade`` is an expression over ``ratings`` giving 0, 1, 2, ...; rows where it is null don't
