@@ -55,7 +55,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, ``tokens`` (little-endian unsigned 32-bit ids) and the ``text`` that they decode to."""
-    return bpe.decode(bpe.encode(docs, rank_file()), rank_file())
+    return bpe.round_trip(docs, rank_file())
 
 
 STAGES = [

@@ -226,6 +226,26 @@ def _id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], lines: tuple[bytes, ...], pattern: str) -> Iterator[pa.RecordBatch]:
+    transducer = _transducer(lines, pattern)
+    gc.freeze()  # else each collection walks the whole vocabulary
+    gc.set_threshold(200_000, 50, 1000)
+    for batch in text_slices(batches):
+        tokens = [b"".join(transducer.encode(text.as_py() or "")) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], lines: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+    vocabulary = _vocabulary(lines)
+    for batch in text_slices(batches, "tokens"):
+        texts = []
+        for packed in batch.column("tokens"):
+            ids, stream = array("I", packed.as_py() or b""), Utf8Stream()
+            parts = [stream.push(b"".join(map(vocabulary.__getitem__, ids[at : at + WINDOW]))) for at in range(0, len(ids), WINDOW)]
+            texts.append("".join([*parts, stream.finish()]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
+
+
 def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and ``tokens`` of every whole text: its token ids as little-endian unsigned 32-bit integers.
 
@@ -233,16 +253,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     repeat are encoded each; columns other than ``doc_id`` and ``text`` are left out.
     """
     lines = _rank_lines(rank_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(lines, pattern)
-        gc.freeze()  # else each collection walks the whole vocabulary
-        gc.set_threshold(200_000, 50, 1000)
-        for batch in text_slices(batches):
-            tokens = [b"".join(transducer.encode(text.as_py() or "")) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {_id_type(docs)}, tokens binary")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, lines, pattern), f"doc_id {_id_type(docs)}, tokens binary")
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -251,15 +262,10 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     Null tokens give an empty text.
     """
     lines = _rank_lines(rank_file)
+    return encoded.select("doc_id", "tokens").mapInArrow(lambda batches: _decoded(batches, lines), f"doc_id {_id_type(encoded)}, tokens binary, text string")
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(lines)
-        for batch in text_slices(batches, "tokens"):
-            texts = []
-            for packed in batch.column("tokens"):
-                ids, stream = array("I", packed.as_py() or b""), Utf8Stream()
-                parts = [stream.push(b"".join(map(vocabulary.__getitem__, ids[at : at + WINDOW]))) for at in range(0, len(ids), WINDOW)]
-                texts.append("".join([*parts, stream.finish()]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
-
-    return encoded.select("doc_id", "tokens").mapInArrow(run, f"doc_id {_id_type(encoded)}, tokens binary, text string")
+def round_trip(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` followed by ``decode`` in one pass, so each task needs a single Python process."""
+    lines = _rank_lines(rank_file)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _decoded(_encoded(batches, lines, pattern), lines), f"doc_id {_id_type(docs)}, tokens binary, text string")

@@ -124,7 +124,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.
     """
-    decoded = bpe.decode(bpe.encode(_table(spark, tables_dir, "documents"), rank_file()), rank_file())
+    decoded = bpe.round_trip(_table(spark, tables_dir, "documents"), rank_file())
     return decoded.select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
