@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tickflow.schema import PRICE
 
-# Accepted text forms (regular expressions over the whole value).
-DATE_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}$"
-TIMESTAMP_TEXT = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}$"
-INTEGER_TEXT = r"^[+-]?\d+$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+# Accepted text forms (regular expressions over the whole value; \z, as $ also matches before a final line end).
+DATE_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+TIMESTAMP_TEXT = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 
 def field(parts: Column, i: int) -> Column:

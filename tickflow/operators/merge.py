@@ -67,13 +67,16 @@ def on_dates(stored: DataFrame, dates: DataFrame, keep: bool) -> DataFrame:
 
     A proven-small date list becomes a literal IN filter on the partition
     column, so a date-partitioned store reads only the touched folders.
-    Rows without a date never match a date, and stay with the untouched ones.
+    Rows without a date share a folder, which counts as touched if the batch has such rows.
     """
     listed = dates.limit(MAX_LISTED_DATES + 1).collect()
     if len(listed) > MAX_LISTED_DATES:
-        return stored.join(dates, "trade_dt", "left_semi" if keep else "left_anti")
+        days = dates.withColumnRenamed("trade_dt", "touched")
+        return stored.join(days, F.col("trade_dt").eqNullSafe(F.col("touched")), "left_semi" if keep else "left_anti")
     days = [r.trade_dt for r in listed if r.trade_dt is not None]
     on = F.col("trade_dt").isin(days) if days else F.lit(False)
+    if len(days) < len(listed):
+        on = on | F.col("trade_dt").isNull()
     return stored.where(on) if keep else stored.where(F.coalesce(~on, F.lit(True)))
 
 

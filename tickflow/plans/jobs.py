@@ -51,6 +51,11 @@ def _record(rows: DataFrame, layout: Layout) -> None:
     append_audit(rows, layout.audit)
 
 
+def _dated_job(prefix: str) -> Column:
+    """The job id of a row's ``date_text``; rows without a date share the id that ends in ``undated``."""
+    return F.concat(F.lit(prefix), F.coalesce("date_text", F.lit("undated")))
+
+
 def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse every landing-area line into staged events and replace the staging area.
 
@@ -71,7 +76,7 @@ def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFra
 def _load_one(spark: SparkSession, staged: DataFrame, kind: mg.TableKind, root: str, mode: str, layout: Layout) -> None:
     schema = TRADE_SCHEMA if kind is mg.TRADES else QUOTE_SCHEMA
     batch = mg.batch_rows(staged, kind)
-    job = F.concat(F.lit(f"EOD_load_{kind.target}_"), F.col("date_text"))
+    job = _dated_job(f"EOD_load_{kind.target}_")
     try:
         stored = read_dated(spark, root, schema)
         if mode == "merge":
@@ -123,7 +128,7 @@ def report_job(
     first touched date on); earlier history still feeds every value. Returns
     the written rows.
     """
-    job = F.concat(F.lit("analytical_ETL_report_"), F.col("date_text"))
+    job = _dated_job("analytical_ETL_report_")
     try:
         report = quote_report(trades, quotes, quote_filter=quote_filter, **options)
         # Files keep the display order inside each date: symbol, exchange, newest quote first.

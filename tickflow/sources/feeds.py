@@ -126,26 +126,35 @@ def parse_json(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     strings; extra keys and key order do not matter."""
     keep = keep or []
     line = F.col("line")
-    obj = F.trim(line).startswith("{") & F.trim(line).endswith("}")
-    j = F.when(obj, F.from_json(line, JSON_FIELDS))
-    s = lines.select(*keep, line.alias("p_line"), j.alias("j"))
+    # Read as a one-element array, so that a second object or trailing text makes the line bad.
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(JSON_FIELDS), {"allowSingleQuotes": "false"})
+    j = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    # A variant keeps a price as written; the text fields above turn 0.0005 into 5.0E-4.
+    s = lines.select(*keep, line.alias("p_line"), j.alias("j"), F.try_parse_json(line).alias("v"))
     rec = F.col("j.event_type")
     is_t, is_q = rec == "T", rec == "Q"
+    price = lambda name: F.coalesce(F.try_variant_get("v", f"$.{name}", "string"), F.col(f"j.{name}"))
+
+    def text(name: str) -> Column:
+        """A string or number; an object, a list or a boolean is no value."""
+        kind = F.schema_of_variant(F.try_variant_get("v", f"$.{name}", "variant"))
+        return F.when(~F.coalesce(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False)), F.col(f"j.{name}"))
+
     p = s.select(
         *keep,
         "p_line",
         parse_date(F.col("j.trade_dt")).alias("p_trade_dt"),
         parse_timestamp(F.col("j.file_tm")).alias("p_arrival_tm"),
         rec.alias("p_rec_type"),
-        F.col("j.symbol").alias("p_symbol"),
+        text("symbol").alias("p_symbol"),
         parse_timestamp(F.col("j.event_tm")).alias("p_event_tm"),
         parse_int(F.col("j.event_seq_nb")).alias("p_event_seq_nb"),
-        F.col("j.exchange").alias("p_exchange"),
-        F.when(is_t, parse_price(F.col("j.price"))).alias("p_trade_pr"),
+        text("exchange").alias("p_exchange"),
+        F.when(is_t, parse_price(price("price"))).alias("p_trade_pr"),
         F.when(is_t, parse_int(F.col("j.size"))).alias("p_trade_size"),
-        F.when(is_q, parse_price(F.col("j.bid_pr"))).alias("p_bid_pr"),
+        F.when(is_q, parse_price(price("bid_pr"))).alias("p_bid_pr"),
         F.when(is_q, parse_int(F.col("j.bid_size"))).alias("p_bid_size"),
-        F.when(is_q, parse_price(F.col("j.ask_pr"))).alias("p_ask_pr"),
+        F.when(is_q, parse_price(price("ask_pr"))).alias("p_ask_pr"),
         F.when(is_q, parse_int(F.col("j.ask_size"))).alias("p_ask_size"),
     )
     rec = F.col("p_rec_type")
