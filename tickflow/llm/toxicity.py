@@ -64,11 +64,8 @@ class ToxicityModel:
 
 def _sparse(rows: list[np.ndarray], keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and positions in ``keep`` of the features that are kept."""
-    at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    ids = np.concatenate(rows) if rows else np.zeros(0, np.int32)
-    spot = np.minimum(np.searchsorted(keep, ids), max(len(keep) - 1, 0))
-    same = keep[spot] == ids if len(keep) else np.zeros(len(ids), bool)
-    return at[same], spot[same]
+    spots = [np.flatnonzero(np.isin(keep, row, assume_unique=True)) for row in rows]
+    return np.repeat(np.arange(len(rows)), [len(s) for s in spots]), np.concatenate([np.zeros(0, np.int64), *spots])
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 6000, features: int = 4096, penalty: float = 2e-4, fairness: float = 1.0, steps: int = 400) -> ToxicityModel:
@@ -80,28 +77,30 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 60
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            swapped = pa.array([swap_identities(text.as_py() or "") for text in batch.column("text")], pa.string())
-            both = [pa.array(list(_features(column)), pa.list_(pa.int32())) for column in (batch.column("text"), swapped)]
+            texts = [text.as_py() or "" for text in batch.column("text")]
+            others = [swap_identities(text) for text in texts]
+            swapped = [row if text != other else None for text, other, row in zip(texts, others, _features(pa.array(others, pa.string())), strict=True)]
+            both = [pa.array(rows, pa.list_(pa.int32())) for rows in (list(_features(batch.column("text"))), swapped)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), *both], ["label", "features", "swapped"])
 
     sample = labelled_sample(docs, labels, F.col(label), rows).select("label", "text")
     table = sample.mapInArrow(run, "label int, features array<int>, swapped array<int>").toArrow()
     y = table["label"].to_numpy().astype(float)
-    lists = lambda name: [np.asarray(x.values) for chunk in table[name].chunks for x in chunk]
-    texts, swapped = lists("features"), lists("swapped")
+    texts = [x.values.to_numpy() for chunk in table["features"].chunks for x in chunk]
+    swapped = [x.values.to_numpy() if x.is_valid else text for x, text in zip((x for chunk in table["swapped"].chunks for x in chunk), texts, strict=True)]
     share = (y.sum() + 0.5) / (len(y) + 1)
     nothing = ToxicityModel(np.zeros(0, np.int32), np.zeros(0), float(np.log(share / (1 - share))))
     if not 0 < y.sum() < len(y):
         return nothing
 
-    seen = np.concatenate(texts)
-    toxic = np.repeat(y, [len(t) for t in texts])
-    hits, bad = np.bincount(seen, minlength=BUCKETS), np.bincount(seen, toxic, minlength=BUCKETS)
+    (ids, hits), (bad_ids, bad_hits) = (np.unique(np.concatenate(rows), return_counts=True) for rows in (texts, [t for t, toxic in zip(texts, y, strict=True) if toxic]))
+    bad = np.zeros(len(ids))
+    bad[np.searchsorted(ids, bad_ids)] = bad_hits
     p = hits / len(y)
     contrast = np.abs(bad / y.sum() - (hits - bad) / (len(y) - y.sum())) / np.sqrt(np.maximum(p * (1 - p), 1e-6))
     contrast[hits < 3] = 0
-    keep = np.sort(np.argpartition(-contrast, min(features, BUCKETS - 1))[:features])
-    keep = keep[contrast[keep] > 0].astype(np.int32)
+    best = np.argsort(-contrast, kind="stable")[:features]
+    keep = np.sort(ids[best[contrast[best] > 0]])
     if not len(keep):
         return nothing
 
