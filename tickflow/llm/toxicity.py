@@ -64,7 +64,10 @@ class ToxicityModel:
 
 def _sparse(rows: list[np.ndarray], keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and positions in ``keep`` of the features that are kept."""
-    spots = [np.flatnonzero(np.isin(keep, row, assume_unique=True)) for row in rows]
+    spots = []
+    for row in rows:
+        spot = np.minimum(np.searchsorted(keep, row), len(keep) - 1)
+        spots.append(spot[keep[spot] == row])
     return np.repeat(np.arange(len(rows)), [len(s) for s in spots]), np.concatenate([np.zeros(0, np.int64), *spots])
 
 
@@ -105,8 +108,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 60
         return nothing
 
     row, column = _sparse(texts, keep)
-    gained = _sparse([np.setdiff1d(b, a, assume_unique=True) for a, b in zip(texts, swapped, strict=True)], keep)
-    lost = _sparse([np.setdiff1d(a, b, assume_unique=True) for a, b in zip(texts, swapped, strict=True)], keep)
+    differ = lambda a, b: a[:0] if a is b else np.setdiff1d(a, b, assume_unique=True)
+    gained = _sparse([differ(b, a) for a, b in zip(texts, swapped, strict=True)], keep)
+    lost = _sparse([differ(a, b) for a, b in zip(texts, swapped, strict=True)], keep)
     swap_row, swap_column = (np.concatenate(x) for x in zip(gained, lost, strict=True))
     sign = np.repeat([1.0, -1.0], [len(gained[0]), len(lost[0])])
 
