@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 
 from tickflow.operators.report import quote_report
-from tickflow.operators.sequence import fill
+from tickflow.operators.sequence import BUCKET, _with_bucket, busy_days, fill
 from tickflow.schema import QUOTE_SCHEMA, TRADE_SCHEMA
 
 
@@ -130,3 +130,29 @@ def test_empty_sides(spark):
     assert len(no_trades) == len({x[:5] for x in quotes})
     assert all(r.last_trade_pr is None and r.bid_pr_movement is None for r in no_trades)
     assert quote_report(t, q.limit(0)).count() == 0
+
+
+def test_a_stray_time_leaves_the_other_buckets_alone(spark):
+    start = dt.datetime(2025, 3, 3, 9, 30)
+    arrival = dt.datetime(2025, 3, 7)
+    ticks = [(start.date(), "A", "X", start + dt.timedelta(seconds=i), i, arrival, Decimal(10)) for i in range(5000)]
+    stray = (dt.date(2099, 1, 1), "A", "X", dt.datetime(2099, 1, 1), 1, arrival, Decimal(10))
+
+    def sizes(rows):
+        t = spark.createDataFrame(rows, TRADE_SCHEMA)
+        return sorted(r["count"] for r in _with_bucket(t, busy_days(t, 100)).groupBy(BUCKET).count().collect())
+
+    clean = sizes(ticks)
+    assert clean[-1] <= 200
+    assert sizes([*ticks, stray]) == sorted([*clean, 1])
+
+
+def test_filtered_fill_keeps_only_trades_beside_a_kept_quote(spark):
+    from pyspark.sql import functions as F
+
+    trades, quotes = make_ticks(5)
+    t, q = spark.createDataFrame(trades, TRADE_SCHEMA), spark.createDataFrame(quotes, QUOTE_SCHEMA)
+    day = dt.date(2025, 3, 4)
+    rows = fill(t, q, quote_filter=F.col("trade_dt") == F.lit(day)).where("rec_type = 'T'").collect()
+    beside = {x[1:3] for x in quotes if x[0] == day}
+    assert {r.event_seq_nb for r in rows} == {x[4] for x in trades if x[0] == day and x[1:3] in beside}

@@ -11,11 +11,10 @@ series is cut into time buckets instead:
   before it -- is computed on a small table with one row per non-empty bucket
   and joined back on the same keys, so the big side never moves again.
 
-A bucket's width bounds the rows in one window partition; the per-bucket
-tables grow with the number of non-empty buckets, not with the rows. Widths
-are chosen per key from a small table of per-key counts and time spans, so a
-bucket holds about ``bucket_rows`` rows: the busiest key is cut finely, quiet
-keys stay whole.
+A bucket is one day of a key. Only a key's days with more rows than a target
+are cut further, into equal slots of that day. A stray timestamp therefore gets
+a bucket of its own and leaves all others as they are. The per-bucket tables
+grow with the number of non-empty buckets, not with the rows.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.functions.time import epoch_seconds, seconds_bucket
-from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
 from tickflow.schema import MOVING_AVG, PRICE
 
 KEY = ["symbol", "exchange"]
@@ -57,17 +55,14 @@ TIMELINE_COLUMNS = [
     "ask_size",
 ]
 
-# Target rows per (key, bucket), one window partition sorted in one task. The
-# automatic target is about 64 buckets per core over all rows, clamped: small
-# jobs keep groups near Spark's in-memory window buffer (4,096 rows), large ones
-# stop at 500,000 rows so the busiest key's bucket tables stay small.
-DEFAULT_BUCKET_ROWS = 500_000
+# Target rows per (key, bucket), one window partition sorted in one task: about
+# 64 buckets per core over all rows, but not fewer rows than Spark's in-memory
+# window buffer holds.
 MIN_BUCKET_ROWS = 4_096
 BUCKETS_PER_CORE = 64
+DAY_SECONDS = 86_400
 # Order of a key's trades; NULLs sort last, as in standard SQL.
 TRADE_ORDER = ["event_tm", "event_seq_nb", "trade_dt"]
-# Width used when a whole key fits in one bucket (about 35,000 years).
-WHOLE_KEY_SECONDS = 1 << 40
 # Bucket of rows without an event time: after every real bucket.
 UNTIMED_BUCKET = (1 << 62)
 
@@ -112,44 +107,42 @@ def quote_trade_timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return timeline_rows(trades, quotes).distinct()
 
 
-def bucket_widths(rows: DataFrame, bucket_rows: int | None = None) -> DataFrame:
-    """Per key: the bucket width in seconds that gives about ``bucket_rows`` rows per bucket.
+def busy_days(rows: DataFrame, bucket_rows: int | None = None) -> DataFrame:
+    """Per key and day with more than ``bucket_rows`` rows: the slot width in seconds that gives about that many.
 
-    One row per key, from a partially aggregated count and time span. Without
-    ``bucket_rows`` the target follows the data and the cluster:
-    ``BUCKETS_PER_CORE`` buckets per core over all rows, between
-    ``MIN_BUCKET_ROWS`` and ``DEFAULT_BUCKET_ROWS``, so a small job still
-    spreads its hottest key over the cores and a large one keeps each window
-    partition bounded.
+    Without ``bucket_rows`` the target is the row count over ``BUCKETS_PER_CORE``
+    buckets per core, at least ``MIN_BUCKET_ROWS``. Fewer days than there are
+    such buckets can exceed it, which bounds this table, so it is broadcast.
     """
-    stats = rows.groupBy(F.struct(*KEY).alias(SKEY)).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(epoch_seconds(F.col("event_tm"))).alias("_lo"),
-        F.max(epoch_seconds(F.col("event_tm"))).alias("_hi"),
+    target = bucket_rows
+    if target is None:
+        buckets = BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        target = max(MIN_BUCKET_ROWS, -(-rows.count() // buckets))
+    second = epoch_seconds(F.col("event_tm"))
+    days = rows.groupBy(F.struct(*KEY).alias(SKEY), _day().alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"), (F.max(second) - F.min(second) + 1).alias("_span")
     )
-    if bucket_rows is None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        total = F.sum("_n").over(Window.partitionBy())
-        target = F.least(F.lit(DEFAULT_BUCKET_ROWS), F.greatest(F.lit(MIN_BUCKET_ROWS), F.ceil(total / (BUCKETS_PER_CORE * cores))))
-    else:
-        target = F.lit(bucket_rows)
-    stats = stats.withColumn("_target", target.cast("long"))
-    span = F.col("_hi") - F.col("_lo") + 1
-    width = F.when(
-        F.col("_n") <= F.col("_target"), F.lit(WHOLE_KEY_SECONDS)
-    ).otherwise(F.greatest(F.lit(1).cast("long"), F.floor(span * F.col("_target") / F.col("_n")).cast("long")))
-    return stats.select(SKEY, F.coalesce(width, F.lit(WHOLE_KEY_SECONDS)).alias("_width"))
-
-
-def _with_bucket(rows: DataFrame, width) -> DataFrame:
-    """Add the key struct and the bucket: a fixed width in seconds, or a per-key width table."""
+    width = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_span") * target / F.col("_n")).cast("long"))
+    busy = days.where((F.col("_n") > target) & F.col("_day").isNotNull()).select(SKEY, "_day", width.alias("_width"))
+    return F.broadcast(busy) if bucket_rows is None else busy
+
+
+def _day() -> Column:
+    return seconds_bucket(F.col("event_tm"), DAY_SECONDS)
+
+
+def _with_bucket(rows: DataFrame, width: int | DataFrame) -> DataFrame:
+    """Add the key struct and the bucket: of a fixed width in seconds, or a day cut as ``busy_days`` says."""
     rows = rows.withColumn(SKEY, F.struct(*KEY)).withColumn(KHASH, F.xxhash64(*KEY))
     # Rows without an event time sort last (NULLS LAST), in a bucket after every other.
     untimed = F.lit(UNTIMED_BUCKET).cast("long")
     if isinstance(width, DataFrame):
-        rows = rows.join(width, [SKEY], "left")
-        bucket = F.coalesce(seconds_bucket(F.col("event_tm"), F.col("_width")), untimed)
-        return rows.withColumn(BUCKET, bucket).drop("_width")
+        rows = rows.withColumn("_day", _day()).join(width, [SKEY, "_day"], "left")
+        # The bucket is named by the second its slot begins, so buckets of a key sort by time.
+        start = F.col("_day") * DAY_SECONDS
+        slot = F.coalesce("_width", F.lit(DAY_SECONDS).cast("long"))
+        bucket = start + F.floor((epoch_seconds(F.col("event_tm")) - start) / slot).cast("long") * slot
+        return rows.withColumn(BUCKET, F.coalesce(bucket, untimed)).drop("_day", "_width")
     return rows.withColumn(BUCKET, F.coalesce(seconds_bucket(F.col("event_tm"), width), untimed))
 
 
@@ -268,21 +261,13 @@ def fill(
     if quotes is not None and quote_filter is not None:
         quotes = quotes.where(quote_filter)
     both = timeline_rows(trades, quotes)
-    width = bucket_seconds
-    if width is None:
-        # One row per key: broadcast when its size is proven, else shuffle-joined.
-        width = bucket_widths(both, bucket_rows)
-        small = bounded(width, DEFAULT_BROADCAST_ROWS)
-        width = F.broadcast(small) if small is not None else width
+    width = busy_days(both, bucket_rows) if bucket_seconds is None else bucket_seconds
     raw = _with_bucket(both, width)
     main = raw
     if quote_filter is not None and trades is not None and quotes is not None:
-        # Only trades in buckets that hold a reported quote need to move; earlier
-        # history reaches them through the bucket table. Applied when the bucket
-        # list is proven small enough to broadcast.
-        wanted = bounded(raw.where(F.col("rec_type") == "Q").select(*PART).distinct(), DEFAULT_BROADCAST_ROWS)
-        if wanted is not None:
-            main = raw.join(F.broadcast(wanted), PART, "left_semi")
+        # Only trades in buckets that hold a reported quote are filled; earlier
+        # history reaches them through the bucket table.
+        main = raw.join(raw.where(F.col("rec_type") == "Q").select(*PART).distinct(), PART, "left_semi")
     # The rows move once, on (key, bucket); correction and both windows run in place.
     part = main.repartition(*PART)
     rows = _correct_grouped(part) if correct else part.select(*TIMELINE_COLUMNS, *PART)

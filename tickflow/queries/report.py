@@ -40,7 +40,7 @@ def quote_report_window(
     """The quote report for quotes of trade dates start..end (inclusive), using all earlier history.
 
     A backfill of several days: the rows equal the full report's rows of those
-    dates, while only trades sharing a bucket with those quotes are shuffled.
+    dates. All trades are read, since earlier ones feed the averages and closes.
     """
     day = F.col("trade_dt")
     window = (day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date"))
