@@ -14,7 +14,7 @@ def test_positions_match_a_global_sort(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(1, 4), rnd.choice("abc"), rnd.randint(0, 5), i) for i in range(300)]
     df = spark.createDataFrame(rows, "d int, s string, m int, id int")
-    out = positions(df, [[("d", True)], [("s", False), ("m", True)]], [F.col("id").asc()])
+    out = positions(df, [F.col("d").desc(), F.col("s").asc(), F.col("m").desc(), F.col("id").asc()])
     got = {r.id: r.position for r in out.collect()}
     order = sorted(rows, key=lambda r: (-r[0], r[1], -r[2], r[3]))
     assert got == {r[3]: i + 1 for i, r in enumerate(order)}

@@ -83,3 +83,18 @@ def test_report_write_replaces_only_its_dates(spark, data_root, scratch):
     ids = [r.job_id for r in read_audit(spark, layout.audit).collect()]
     assert ids.count(f"analytical_ETL_report_{dates[-1].isoformat()}") == 2
     assert ids.count(f"analytical_ETL_report_{dates[0].isoformat()}") == 1
+
+
+def test_unreadable_input_is_recorded_and_raised(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    layout = jobs.Layout.under(os.path.join(scratch, "lake"))
+    unreadable = F.raise_error(F.lit("disk gone")).cast("string")
+    lines = table(spark, f"{data_root}/sf0.001", "feed_lines").withColumn("file_path", unreadable)
+    staged = table(spark, f"{data_root}/sf0.001", "tick_events").withColumn("trade_dt", unreadable.cast("date"))
+    with pytest.raises(Exception, match="disk gone"):
+        jobs.ingest_job(spark, lines, layout)
+    with pytest.raises(Exception, match="disk gone"):
+        jobs.eod_load_job(spark, staged, layout)
+    log = {(r.job_id, r.job_status) for r in read_audit(spark, layout.audit).collect()}
+    assert log == {("extract__undated", "failed"), ("EOD_load_trades_undated", "failed")}

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from tickflow.sources import feeds
 from tickflow.sources.feeds import parse_csv, parse_json
 
 GOOD_T = "2020-08-05,2020-08-05 20:00:00.0,T,AAA,2020-08-05 09:31:00.000,2,NYSE,10.00,50"
@@ -103,3 +104,19 @@ def test_json_number_text_is_exact(spark):
     q, t = sorted(parse_json(df).collect(), key=lambda r: r.rec_type)
     assert t.trade_pr == Decimal("560.21") and t.trade_size == 10
     assert (q.bid_pr, q.bid_size, q.ask_pr, q.trade_pr) == (Decimal("20.25"), 5, Decimal("20.75"), Decimal(0))
+
+
+def test_diagnosis_names_the_first_invalid_field(spark, data_root):
+    from tickflow.queries import ingest
+
+    # Made-up feed lines: one good, the others each with one fault or more.
+    start, path = "2025-03-03,2025-03-03 10:00:00.5", "csv/2025-03-03/NYSE/a.txt"
+    lines = [f"{start},T,AB,2025-03-03 09:00:00.5,1,NYSE,10.5,100", f"{start},T,AB,2025-03-03 09:00:00.5,1,NYSE,x,y", "",
+             f"{start},X,AB", f"{start},Q,AB,2025-03-03 09:00:00.5,1,NYSE,10.5,100,10.6", "2025-02-30,x,T"]
+    df = spark.createDataFrame([(path, i, line) for i, line in enumerate(lines)], "file_path string, line_no long, line string")
+    found = {r.failed_field: r.lines for r in feeds.diagnosis(df).collect()}
+    assert found == {"trade_pr": 1, "rec_type": 2, "ask_size": 1, "trade_dt": 1}
+
+    folder = f"{data_root}/sf0.001"
+    totals = {r.batch: r.n for r in ingest.quarantine_diagnosis(spark, folder).groupBy("batch").agg({"lines": "sum"}).toDF("batch", "n").collect()}
+    assert totals == {r.batch: r.bad for r in ingest.ingest_reconciliation(spark, folder).collect() if r.bad}

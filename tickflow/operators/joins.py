@@ -1,15 +1,12 @@
-"""Joins against derived lookup tables with a checked broadcast."""
+"""Joins against derived lookup tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast; beyond it a shuffle join
-# is used and adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_ROWS = 100_000
+from tickflow.sources.workspace import fresh_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -22,31 +19,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded(df: DataFrame, max_rows: int) -> DataFrame | None:
-    """``df`` as a local table when it has at most ``max_rows`` rows, else ``None``.
+def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``big`` to a derived ``lookup`` table that is computed once.
 
-    At most ``max_rows + 1`` rows ever reach the driver, so the size is proven
-    before anything is broadcast; one job computes the table.
+    The lookup is written to shared storage and read back, so Spark knows its
+    size before it plans the join: it broadcasts a lookup below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-def join_lookup(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to a derived ``lookup`` table, broadcasting it only when its size is proven.
-
-    A lookup of at most ``max_broadcast_rows`` rows is broadcast, so the big
-    side is streamed once without a shuffle; a larger one is shuffle-joined.
-    """
-    small = bounded(lookup, max_broadcast_rows)
-    if small is not None:
-        return big.join(F.broadcast(small), list(on), how)
-    return big.join(lookup, list(on), how)
+    folder = fresh_folder(big.sparkSession, "lookup")
+    lookup.write.parquet(folder)
+    return big.join(big.sparkSession.read.schema(lookup.schema).parquet(folder), list(on), how)

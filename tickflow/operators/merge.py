@@ -58,22 +58,15 @@ def touched_dates(batch: DataFrame) -> DataFrame:
     return batch.select("trade_dt").distinct()
 
 
-# A batch touching more dates than this is matched by a join instead of a list.
-MAX_LISTED_DATES = 100_000
-
-
 def on_dates(stored: DataFrame, dates: DataFrame, keep: bool) -> DataFrame:
     """Stored rows on (``keep``) or off the given dates.
 
-    A proven-small date list becomes a literal IN filter on the partition
-    column, so a date-partitioned store reads only the touched folders.
+    The dates, distinct days of the calendar, become a literal IN filter on the
+    partition column, so a date-partitioned store reads only the touched folders.
     Rows without a date share a folder, which counts as touched if the batch has such rows.
     """
-    listed = dates.limit(MAX_LISTED_DATES + 1).collect()
-    if len(listed) > MAX_LISTED_DATES:
-        days = dates.withColumnRenamed("trade_dt", "touched")
-        return stored.join(days, F.col("trade_dt").eqNullSafe(F.col("touched")), "left_semi" if keep else "left_anti")
-    days = [r.trade_dt for r in listed if r.trade_dt is not None]
+    listed = [r.trade_dt for r in dates.select("trade_dt").distinct().collect()]
+    days = [day for day in listed if day is not None]
     on = F.col("trade_dt").isin(days) if days else F.lit(False)
     if len(days) < len(listed):
         on = on | F.col("trade_dt").isNull()

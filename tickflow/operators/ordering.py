@@ -1,11 +1,4 @@
-"""Exact row positions in a global order without funnelling rows through one task.
-
-A window without ``partitionBy`` numbers rows in a single task. Here the order
-is split into levels instead: row counts per group of the coarse levels are
-small tables whose running sums give each group its offset, and rows are only
-numbered inside their finest group. Every step is partitioned, and each group
-is bounded by the finest level's keys.
-"""
+"""Exact row positions in a global order without funnelling rows through one task."""
 
 from __future__ import annotations
 
@@ -14,48 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.operators.joins import materialize
+
+# monotonically_increasing_id keeps the partition above this bit and the row's place in it below.
+PLACE_BITS = 33
+
 
-def positions(
-    df: DataFrame,
-    levels: Sequence[Sequence[tuple[str, bool]]],
-    rest: Sequence[Column],
-    name: str = "position",
-) -> DataFrame:
-    """Number the rows of ``df`` 1, 2, ... in the order given by ``levels`` then ``rest``.
+def positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number the rows of ``df`` 1, 2, ... in ``order``, which must be total.
 
-    ``levels`` is a list of column groups, coarse to fine; each column is
-    ``(name, descending)``. The full order is every level's columns in turn,
-    then the ``rest`` sort expressions, which must make the order total.
-    Level columns must not be NULL-sensitive in their order (NULLs sort first
-    ascending and last descending, as Spark does).
+    Rows are dealt into ranges of the whole sort order, so no task's share depends
+    on how many rows fall into one minute or one key. The sorted ranges are written
+    once; each row's position is its place in its range plus the rows of all earlier
+    ranges, a sum over one row per range.
     """
-    def sort_cols(cols):
-        return [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in cols]
-
-    every = [c for level in levels for c, _ in level]
-    # One pass over the rows counts the finest groups; coarser counts are sums of those.
-    finest = df.groupBy(*every).agg(F.count(F.lit(1)).alias("_n"))
-    keys: list[tuple[str, bool]] = []
-    offsets = None
-    for level in levels:
-        prev = [c for c, _ in keys]
-        keys = keys + list(level)
-        names = [c for c, _ in keys]
-        counts = finest if names == every else finest.groupBy(*names).agg(F.sum("_n").alias("_n"))
-        if prev:
-            counts = counts.withColumn("_lk", F.struct(*prev)).join(
-                offsets.withColumn("_lk", F.struct(*prev)).drop(*prev), "_lk", "inner"
-            ).drop("_lk")
-            w = Window.partitionBy(*prev).orderBy(*sort_cols(level))
-        else:
-            counts = counts.withColumn("_off", F.lit(0).cast("long"))
-            w = Window.orderBy(*sort_cols(level))
-        before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        offsets = counts.select(*names, (F.col("_off") + before).cast("long").alias("_off"))
-    names = [c for c, _ in keys]
-    w = Window.partitionBy(*names).orderBy(*rest)
-    # Struct join keys match NULL to NULL, so no row is lost to a NULL key.
-    out = df.withColumn("_lk", F.struct(*names)).join(
-        offsets.withColumn("_lk", F.struct(*names)).drop(*names), "_lk", "inner"
-    ).drop("_lk")
-    return out.withColumn(name, F.col("_off") + F.row_number().over(w)).drop("_off")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_place") - F.shiftleft("_range", PLACE_BITS)
+    numbered = placed.join(F.broadcast(offsets), "_range")  # one row per range
+    return numbered.withColumn(name, F.col("_before") + place + 1).drop("_range", "_place", "_before")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.closes import daily_closes, fixed_date_closes, previous_closes
 from tickflow.operators.corrections import correct_quotes, correct_trades
-from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_lookup, materialize
+from tickflow.operators.joins import join_lookup
 from tickflow.operators.ordering import positions
 from tickflow.operators.sequence import fill
 from tickflow.schema import MOVEMENT, QUOTE_COLUMNS, REPORT_COLUMNS
@@ -91,19 +91,17 @@ def quotes_with_close(
     pick: str = "last",
     close_date=None,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Corrected quotes with ``closing_pr``: the previous trading day's close by default.
 
-    The close table has one row per key and quote date; it is broadcast when
-    its checked size allows, so the quotes are read and corrected once and
-    never shuffled for the join.
+    The close table has one row per key and quote date. It is computed once and
+    broadcast when its written size allows, so the quotes are not shuffled for the join.
     """
     t = correct_trades(trades)
     q = correct_quotes(quotes).drop("arrival_tm")
     days = q.select(*KEY, "trade_dt").distinct()
     lookup = close_lookup(pick, close_date)(days, daily_closes(t, pick)).select(*KEY, "trade_dt", "closing_pr")
-    out = join_lookup(q, lookup, KEY + ["trade_dt"], "left", max_broadcast_rows)
+    out = join_lookup(q, lookup, KEY + ["trade_dt"], "left")
     if how == "inner":
         out = out.where(F.col("closing_pr").isNotNull())
     return out.select(*[c for c in QUOTE_COLUMNS if c != "arrival_tm"], "closing_pr")
@@ -129,18 +127,10 @@ def report_sort() -> list[Column]:
     ]
 
 
-def report_order(report: DataFrame, minute_groups: bool = True) -> DataFrame:
+def report_order(report: DataFrame) -> DataFrame:
     """Report rows numbered in display order: newest date first, then symbol,
-    exchange, newest quote first, then sequence number.
-
-    Positions come from nested counts (date, then key and minute) so no step
-    holds more than one key-minute of rows.
-    """
-    # Materialized once: the nested counts read the report three times.
-    r = materialize(report).withColumn("_minute", F.date_trunc("minute", F.col("event_tm")))
-    levels = [[("trade_dt", True)], [("symbol", False), ("exchange", False), ("_minute", True)]]
-    out = positions(r, levels, [F.col("event_tm").desc(), F.col("event_seq_nb").asc()])
-    return out.select("position", *REPORT_COLUMNS)
+    exchange, newest quote first, then sequence number."""
+    return positions(report, report_sort()).select("position", *REPORT_COLUMNS)
 
 
 def report_top_n(report: DataFrame, n: int = 20) -> DataFrame:

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from tickflow.functions.paths import batch_name
 from tickflow.operators import merge as mg
 from tickflow.operators.report import quote_report
-from tickflow.schema import QUOTE_SCHEMA, REPORT_COLUMNS, TRADE_SCHEMA
+from tickflow.schema import QUOTE_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, TRADE_SCHEMA
 from tickflow.sources.audit import FAILED, SUCCEEDED, append_audit, audit_rows
 from tickflow.sources.feeds import ingest_lines
 from tickflow.sources.staging import read_staged, write_staged
-from tickflow.sources.stored import append_dates, dates_in, overwrite_dates, read_dated
+from tickflow.sources.stored import append_dates, dates_in, finish_writes, overwrite_dates, read_dated, replace_dates
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,14 @@ def _dated_job(prefix: str) -> Column:
     return F.concat(F.lit(prefix), F.coalesce("date_text", F.lit("undated")))
 
 
+def _record_failure(targets: DataFrame, prefix: str, job: Column, layout: Layout) -> None:
+    """Record 'failed' for every target, or once without a date when the input that names them cannot be read."""
+    try:
+        _record(audit_rows(targets, FAILED, job), layout)
+    except Exception:
+        _record(audit_rows(targets.sparkSession.range(1), FAILED, F.lit(f"{prefix}undated")), layout)
+
+
 def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse every landing-area line into staged events and replace the staging area.
 
@@ -67,7 +75,7 @@ def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFra
     try:
         write_staged(ingest_lines(lines), layout.staging)
     except Exception:
-        _record(audit_rows(batches, FAILED, job), layout)
+        _record_failure(batches, "extract__", job, layout)
         raise
     _record(audit_rows(batches, SUCCEEDED, job), layout)
     return read_staged(spark, layout.staging)
@@ -76,21 +84,21 @@ def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFra
 def _load_one(spark: SparkSession, staged: DataFrame, kind: mg.TableKind, root: str, mode: str, layout: Layout) -> None:
     schema = TRADE_SCHEMA if kind is mg.TRADES else QUOTE_SCHEMA
     batch = mg.batch_rows(staged, kind)
-    job = _dated_job(f"EOD_load_{kind.target}_")
+    prefix = f"EOD_load_{kind.target}_"
+    job = _dated_job(prefix)
     try:
+        finish_writes(spark, root, schema)
         stored = read_dated(spark, root, schema)
         if mode == "merge":
-            written = overwrite_dates(mg.merged_dates(batch, stored, kind), root)
-            counts = written.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n"))
+            counts = overwrite_dates(mg.merged_dates(batch, stored, kind), root)
         elif mode == "append":
-            latest = mg.batch_latest_keep_ties(batch, kind).checkpoint(eager=True)
-            append_dates(latest, root)
-            after = mg.on_dates(read_dated(spark, root, schema), mg.touched_dates(latest), True)
+            append_dates(mg.batch_latest_keep_ties(batch, kind), root)
+            after = mg.on_dates(read_dated(spark, root, schema), mg.touched_dates(batch), True)
             counts = after.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n"))
         else:
             raise ValueError("mode must be 'merge' or 'append'")
     except Exception:
-        _record(audit_rows(dates_in(batch), FAILED, job), layout)
+        _record_failure(dates_in(batch), prefix, job, layout)
         raise
     rows = counts.select("trade_dt", F.date_format("trade_dt", "yyyy-MM-dd").alias("date_text"), "n")
     _record(audit_rows(rows, SUCCEEDED, job, F.col("n")), layout)
@@ -108,6 +116,19 @@ def eod_load_job(spark: SparkSession, staged: DataFrame, layout: Layout, mode: s
         _load_one(spark, staged, mg.QUOTES, layout.quotes, mode, layout)
 
 
+def repair_history(spark: SparkSession, root: str, kind: mg.TableKind) -> None:
+    """Leave one latest version of every stored event, after double loads or appended corrections.
+
+    Only dates that hold an event more than once are rewritten.
+    """
+    schema = TRADE_SCHEMA if kind is mg.TRADES else QUOTE_SCHEMA
+    finish_writes(spark, root, schema)
+    stored = read_dated(spark, root, schema)
+    unclean = mg.version_check(stored, kind).where("rows > events")
+    rows = mg.on_dates(stored, unclean, True).select(*kind.columns)
+    overwrite_dates(mg.latest_versions(rows, list(kind.id), kind.ties), root)
+
+
 def stored_tables(spark: SparkSession, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """The stored trade and quote tables of a layout."""
     return read_dated(spark, layout.trades, TRADE_SCHEMA), read_dated(spark, layout.quotes, QUOTE_SCHEMA)
@@ -126,17 +147,19 @@ def report_job(
 
     ``quote_filter`` limits the quotes reported (one date, or dates from a
     first touched date on); earlier history still feeds every value. Returns
-    the written rows.
+    the report rows of the reported quotes' dates, read back.
     """
-    job = _dated_job("analytical_ETL_report_")
+    prefix = "analytical_ETL_report_"
+    job = _dated_job(prefix)
+    scope = quotes.where(quote_filter) if quote_filter is not None else quotes
     try:
         report = quote_report(trades, quotes, quote_filter=quote_filter, **options)
         # Files keep the display order inside each date: symbol, exchange, newest quote first.
         order = ["symbol", "exchange", F.col("event_tm").desc(), "event_seq_nb"]
-        written = overwrite_dates(report.select(*REPORT_COLUMNS), layout.report, order)
+        replace_dates(report.select(*REPORT_COLUMNS), layout.report, order)
+        written = mg.on_dates(read_dated(spark, layout.report, REPORT_SCHEMA), mg.touched_dates(scope), True)
     except Exception:
-        scope = quotes.where(quote_filter) if quote_filter is not None else quotes
-        _record(audit_rows(dates_in(scope), FAILED, job), layout)
+        _record_failure(dates_in(scope), prefix, job, layout)
         raise
     counts = written.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n"))
     rows = counts.select("trade_dt", F.date_format("trade_dt", "yyyy-MM-dd").alias("date_text"), "n")

@@ -81,6 +81,14 @@ def eod_quote_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stored_tables(spark, layout)[1]
 
 
+def stored_history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean both stored tables of repeats and older versions; every stored row afterwards."""
+    layout = fresh_layout(spark, tables_dir, "repair")
+    jobs.repair_history(spark, layout.trades, mg.TRADES)
+    jobs.repair_history(spark, layout.quotes, mg.QUOTES)
+    return stored_form(spark, layout)
+
+
 def _per_kind(spark, tables_dir, fn):
     staged = table(spark, tables_dir, "tick_events")
     out = []

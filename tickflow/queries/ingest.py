@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import corrections as corr
+from tickflow.operators.bars import daily_bars
 from tickflow.queries.tables import table
 from tickflow.sources import feeds
 from tickflow.sources.staging import read_staged, write_staged
@@ -60,6 +61,11 @@ def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.reconciliation(_lines(spark, tables_dir))
 
 
+def quarantine_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed batch, how many quarantined lines failed on which field."""
+    return feeds.diagnosis(_lines(spark, tables_dir))
+
+
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows per record type."""
     return _staged(spark, tables_dir).groupBy("partition").agg(F.count(F.lit(1)).alias("row_count"))
@@ -97,6 +103,11 @@ def apply_latest_keep_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corr.apply_latest(_staged(spark, tables_dir), ties="keep")
 
 
+def daily_trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, high, low, close, volume and volume-weighted price from corrected trades."""
+    return daily_bars(corr.apply_latest(_staged(spark, tables_dir)).where(F.col("rec_type") == "T"))
+
+
 def distinct_trade_dates(spark: SparkSession, tables_dir: str, t: str = "T") -> DataFrame:
     """Trade dates present among staged rows of one type, as dates and as text."""
     s = _staged(spark, tables_dir)

@@ -13,7 +13,6 @@ from tickflow.operators import closes as cl
 from tickflow.operators import report as rpt
 from tickflow.operators import sequence as seq
 from tickflow.operators.corrections import correct_quotes, correct_trades
-from tickflow.operators.joins import materialize
 from tickflow.operators.ordering import positions
 from tickflow.queries.tables import table
 
@@ -125,10 +124,8 @@ def quote_trade_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrected trades numbered in event time order."""
-    t = materialize(correct_trades(_trades(spark, tables_dir)))
-    t = t.withColumn("_day", F.to_date("event_tm")).withColumn("_minute", F.date_trunc("minute", "event_tm"))
-    rest = [F.col(c).asc() for c in ["event_tm", "event_seq_nb", "trade_dt", "symbol", "exchange"]]
-    out = positions(t, [[("_day", False)], [("_minute", False)]], rest)
+    order = [F.col(c).asc() for c in ["event_tm", "event_seq_nb", "trade_dt", "symbol", "exchange"]]
+    out = positions(correct_trades(_trades(spark, tables_dir)), order)
     return out.select("position", "trade_dt", *KEY, "event_tm", "event_seq_nb", "arrival_tm", "trade_pr")
 
 

@@ -89,15 +89,22 @@ def _finish(p: DataFrame, raw: Column, is_t: Column, is_q: Column) -> DataFrame:
     return p.select(*extra, *cols)
 
 
-def parse_csv(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """CSV feed lines to events. Split at every comma (no quoting, no trimming);
-    field 2 'T' needs 9 fields, 'Q' needs 11; extra fields are ignored.
+def _events(p: DataFrame, keep: list[str]) -> DataFrame:
+    """Events of typed fields, after the ``keep`` columns."""
+    rec = F.col("p_rec_type")
+    out = _finish(p, F.col("p_line"), rec == "T", rec == "Q")
+    return out.select(*keep, *EVENT_COLUMNS)
+
+
+def _csv_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed fields (p_* columns) of CSV feed lines, NULL where missing or invalid.
+
+    Split at every comma (no quoting, no trimming); field 2 'T' needs 9 fields, 'Q' needs 11; extra fields are ignored.
     ``keep`` names input columns carried through (for example file_path)."""
-    keep = keep or []
     parts = F.split(F.col("line"), ",", -1)
     rec = field(parts, 2)
     is_t, is_q = rec == "T", rec == "Q"
-    p = lines.select(
+    return lines.select(
         *keep,
         F.col("line").alias("p_line"),
         parse_date(field(parts, 0)).alias("p_trade_dt"),
@@ -114,17 +121,14 @@ def parse_csv(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.when(is_q, parse_price(field(parts, 9))).alias("p_ask_pr"),
         F.when(is_q, parse_int(field(parts, 10))).alias("p_ask_size"),
     )
-    rec = F.col("p_rec_type")
-    out = _finish(p, F.col("p_line"), rec == "T", rec == "Q")
-    return out.select(*keep, *EVENT_COLUMNS)
 
 
-def parse_json(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """JSON-lines feed to events. A line must be one JSON object; 'event_type'
-    selects the layout; file_tm, event_type, price and size are renamed to
+def _json_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed fields (p_* columns) of JSON feed lines, NULL where missing or invalid.
+
+    A line must be one JSON object; 'event_type' selects the layout; file_tm, event_type, price and size are renamed to
     arrival_tm, rec_type, trade_pr and trade_size. Values may be JSON numbers or
     strings; extra keys and key order do not matter."""
-    keep = keep or []
     line = F.col("line")
     # Read as a one-element array, so that a second object or trailing text makes the line bad.
     listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(JSON_FIELDS), {"allowSingleQuotes": "false"})
@@ -140,7 +144,7 @@ def parse_json(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         kind = F.schema_of_variant(F.try_variant_get("v", f"$.{name}", "variant"))
         return F.when(~F.coalesce(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False)), F.col(f"j.{name}"))
 
-    p = s.select(
+    return s.select(
         *keep,
         "p_line",
         parse_date(F.col("j.trade_dt")).alias("p_trade_dt"),
@@ -157,9 +161,16 @@ def parse_json(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.when(is_q, parse_price(price("ask_pr"))).alias("p_ask_pr"),
         F.when(is_q, parse_int(F.col("j.ask_size"))).alias("p_ask_size"),
     )
-    rec = F.col("p_rec_type")
-    out = _finish(p, F.col("p_line"), rec == "T", rec == "Q")
-    return out.select(*keep, *EVENT_COLUMNS)
+
+
+def parse_csv(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """CSV feed lines to events, one per line; invalid lines become bad rows. ``keep`` names columns carried through."""
+    return _events(_csv_fields(lines, keep or []), keep or [])
+
+
+def parse_json(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """JSON feed lines to events, one per line; invalid lines become bad rows. ``keep`` names columns carried through."""
+    return _events(_json_fields(lines, keep or []), keep or [])
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -181,6 +192,26 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return ev.where(F.col("partition") == "B").select("file_path", "line_no", "bad_rec")
 
 
+def diagnosis(lines: DataFrame) -> DataFrame:
+    """Per batch and field, the bad lines whose first missing or invalid field it is.
+
+    ``rec_type`` stands for lines that cannot be read as a trade or a quote at all.
+    """
+    fields = _csv_fields(csv_lines(lines), ["file_path"]).unionByName(_json_fields(json_lines(lines), ["file_path"]))
+
+    def first_invalid(names: list[str]) -> Column:
+        return F.coalesce(*[F.when(F.col(f"p_{name}").isNull(), name) for name in names])
+
+    shared = [name for name in COMMON if name != "rec_type"]
+    failed = (
+        F.when(F.col("p_rec_type") == "T", first_invalid([*shared, *MEASURES[:2]]))
+        .when(F.col("p_rec_type") == "Q", first_invalid([*shared, *MEASURES[2:]]))
+        .otherwise("rec_type")
+    )
+    found = fields.select(batch_name(F.col("file_path")).alias("batch"), failed.alias("failed_field"))
+    return found.dropna(subset=["failed_field"]).groupBy("batch", "failed_field").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def batch_inventory(lines: DataFrame) -> DataFrame:
     """Distinct feed batches present: '<feed>_<folder>', the feed, the folder as a date."""
     folder = F.split_part(F.col("file_path"), F.lit("/"), F.lit(2))

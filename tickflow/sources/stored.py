@@ -1,13 +1,16 @@
 """Stored daily tables and the report: Parquet folders partitioned by trade_dt.
 
 Writes replace only the dates present in what is written (dynamic partition
-overwrite), so other dates are never touched. The rows to write are first
-materialized in the checkpoint folder, which cuts their lineage from the
-folder being overwritten.
+overwrite), so other dates are never touched. New content that is computed from
+the store itself is first written whole below ``<root>/_pending``, which readers
+skip. If a job stops while it replaces date folders, ``finish_writes`` completes
+the replacement from there, so no stored row is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,39 +27,75 @@ def read_dated(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", root).parquet(root).select(*cols)
 
 
+def _files(spark: SparkSession, path: str):
+    """``path`` and the Hadoop file system that serves it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, files = _files(spark, path)
+    return files.exists(p)
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    p, files = _files(spark, f"{folder}/{name}")
+    files.create(p).close()
 
 
-def overwrite_dates(rows: DataFrame, root: str, order: list | None = None) -> DataFrame:
-    """Replace the dates present in ``rows`` under ``root``; returns the materialized rows.
+def _write_by_date(rows: DataFrame, root: str, mode: str, order: list | None = None) -> None:
+    """Write date folders: rows of a date meet in one task, and only large dates are split over several."""
+    dealt = rows.hint("rebalance", F.col("trade_dt")).sortWithinPartitions("trade_dt", *(order or []))
+    dealt.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("trade_dt").parquet(root)
 
-    ``rows`` may be computed from the same folder: it is checkpointed before
-    the write, so the overwrite never reads files it is replacing. Each task
-    sorts its rows by date (then ``order``) so it writes one file per date.
+
+def replace_dates(rows: DataFrame, root: str, order: list | None = None) -> None:
+    """Replace the dates present in ``rows`` under ``root``; ``rows`` must not be computed from ``root``."""
+    _write_by_date(rows, root, "overwrite", order)
+
+
+def overwrite_dates(rows: DataFrame, root: str) -> DataFrame:
+    """Replace the dates present in ``rows``, which may be computed from ``root`` itself.
+
+    Returns the row count ``n`` of each date written (one row per calendar day).
+    """
+    spark = rows.sparkSession
+    pending = f"{root}/_pending/{uuid.uuid4().hex}"
+    rows.write.parquet(pending)
+    _mark(spark, pending, "_complete")
+    written = spark.read.schema(rows.schema).parquet(pending)
+    replace_dates(written, root)
+    counts = written.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n")).collect()
+    path, files = _files(spark, pending)
+    files.delete(path, True)
+    return spark.createDataFrame(counts, "trade_dt date, n long")
+
+
+def finish_writes(spark: SparkSession, root: str, schema: T.StructType) -> None:
+    """Complete a replacement of dates that an earlier job left half done; call it before reading to write.
+
+    A folder that was never written whole is skipped: its job had replaced nothing yet.
+    Folders of earlier jobs are marked as applied, not removed.
     """
-    rows = rows.checkpoint(eager=True)
-    (
-        rows.sortWithinPartitions("trade_dt", *(order or []))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_dt")
-        .parquet(root)
-    )
-    return rows
+    path, files = _files(spark, f"{root}/_pending")
+    if not files.exists(path):
+        return
+    for status in files.listStatus(path):
+        pending = status.getPath().toString()
+        if exists(spark, f"{pending}/_complete") and not exists(spark, f"{pending}/_applied"):
+            replace_dates(spark.read.schema(schema).parquet(pending), root)
+            _mark(spark, pending, "_applied")
 
 
 def append_dates(rows: DataFrame, root: str) -> None:
     """Append rows under their date folders (the legacy end-of-day load)."""
-    rows.write.mode("append").partitionBy("trade_dt").parquet(root)
+    _write_by_date(rows, root, "append")
 
 
 def adopt(rows: DataFrame, root: str) -> None:
     """Write an existing table as a new store partitioned by trade_dt (one-time layout change)."""
-    rows.sortWithinPartitions("trade_dt").write.mode("errorifexists").partitionBy("trade_dt").parquet(root)
+    _write_by_date(rows, root, "errorifexists")
 
 
 def dates_in(df: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from tickflow.operators import merge as mg
 from tickflow.plans import jobs
 from tickflow.schema import EVENT_COLUMNS
 from tickflow.sources.feeds import ingest_lines
-from tickflow.sources.stored import overwrite_dates, read_dated
+from tickflow.sources.stored import finish_writes, overwrite_dates, read_dated
 
 
 def file_stream(
@@ -97,6 +97,7 @@ def run_latest_versions(staged: DataFrame, table_root: str, checkpoint: str, *,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = mg.batch_rows(batch, mg.EVENTS)
+        finish_writes(spark, table_root, schema)
         stored = read_dated(spark, table_root, schema)
         overwrite_dates(mg.merged_dates(rows, stored, mg.EVENTS), table_root)
 
