@@ -7,6 +7,7 @@ names clash with those the operators use inside.
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
 import itertools
 import os
@@ -200,6 +201,22 @@ def test_archives_round_trip(spark, scratch):
     assert rows["<urn:page:5:response>"].response.refers_to == "<urn:page:4:response>"
 
 
+def test_no_record_is_lost_where_the_read_buffer_ends(spark, scratch):
+    record = lambda kind, block: b"WARC/1.1\r\nWARC-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
+    request, response = record(b"request", b"GET / HTTP/1.1\r\n\r\n"), record(b"response", b"a page")
+    for shift in range(12):  # the buffer of 65,536 bytes ends at each place around the request's blank lines
+        filler = record(b"metadata", b"x" * (65_536 + shift - len(record(b"metadata", b"x" * 10_000) + request) + 10_000))
+        with gzip.open(f"{scratch}/{shift}.gz", "wb") as file:
+            file.write(filler + request + response)
+    found = collections.Counter((r.type, bytes(r.payload)) for r in warc.read_records(spark, scratch).where("type != 'metadata'").collect())
+    assert found == {("request", b"GET / HTTP/1.1\r\n\r\n"): 12, ("response", b"a page"): 12}
+
+
+def test_text_with_two_records_gives_both():
+    text = b"1\r\nWARC-Type: request\r\nContent-Length: 4\r\n\r\n\r\n\r\n" + warc.BOUNDARY.encode() + b"1\r\nWARC-Type: response\r\nContent-Length: 6\r\n\r\na page"
+    assert [(fields["warc-type"], block) for fields, block in warc._whole_records(iter([text]))] == [("request", b"\r\n\r\n"), ("response", b"a page")]
+
+
 def test_languages_of_held_out_texts(spark):
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["schl", "ung", "ber", "icht"], "cc": ["tion", "eau", "que", "ment"]}
     draw = random.Random(8)

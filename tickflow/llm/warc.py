@@ -85,8 +85,13 @@ def write_pages(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z")
 _FIELD = re.compile(rb"(?m)^([!-9;-~]+):[ \t]*(.*?)\r?$")
 
 
-def _whole_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record, from the text between record boundaries."""
+def _whole_records(texts: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record, from the text between record boundaries.
+
+    A text may still hold boundaries: after a block that itself ends in blank lines, Spark's line
+    reader overlooks one that its read buffer cuts.
+    """
+    pieces = (piece for text in texts for piece in text.split(BOUNDARY.encode()))
     for piece in pieces:
         head, _, block = piece.partition(b"\r\n\r\n")
         fields = {k.decode("latin-1").lower(): v.decode("utf-8", "replace") for k, v in _FIELD.findall(head)}
