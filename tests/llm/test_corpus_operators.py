@@ -230,6 +230,25 @@ def test_languages_of_held_out_texts(spark):
     assert set(odd.values()) == {("und", 0.0)}
 
 
+def test_one_short_text_shrinks_no_other_dictionary(spark):
+    texts = [prose(i, 200) for i in range(300)]
+    copies = [prose(1000, 200)] * 3000  # one text, however often it occurs
+    docs = documents(spark, [*texts, *copies, *texts, "hyvää päivää", prose(2000, 20_000)], lang=["aa"] * 300 + ["bb"] * 3000 + ["bb"] * 300 + ["rare", "book"])
+    known = language.learn_dictionaries(docs)
+    assert {lang: len(data) for lang, data in known.items()} == {"aa": 60_000, "bb": 60_000, "book": 60_000, "rare": len("hyvää päivää".encode())}
+
+
+def test_language_with_little_text_is_found(spark):
+    syllables = {"aa": ["ka", "to", "mi", "ru", "se", "no"], "bb": ["ka", "to", "mi", "ru", "la", "pe"]}
+    draw = random.Random(3)
+    words = {lang: ["".join(draw.choices(found, k=3)) for _ in range(300)] for lang, found in syllables.items()}
+    text = lambda lang: " ".join(draw.choices(words[lang], k=100))
+    known = {"aa": "\n".join(text("aa") for _ in range(100)).encode()[:60_000], "bb": "\n".join(text("bb") for _ in range(3)).encode()}
+    langs = ["aa", "bb"] * 50
+    found = {r.doc_id: r.lang_pred for r in language.identify(documents(spark, [text(lang) for lang in langs]), known).collect()}
+    assert sum(found[i] == lang for i, lang in enumerate(langs)) >= 95
+
+
 def labelled(spark, n=900):
     """Made-up labelled texts: an insult makes a text toxic; group names occur mostly in toxic ones."""
     draw = random.Random(9)
