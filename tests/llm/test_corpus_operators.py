@@ -238,6 +238,11 @@ def test_one_short_text_shrinks_no_other_dictionary(spark):
     assert {lang: len(data) for lang, data in known.items()} == {"aa": 60_000, "bb": 60_000, "book": 60_000, "rare": len("hyvää päivää".encode())}
 
 
+def test_every_language_is_learnt(spark):
+    langs = [f"l{i}" for i in range(250)]
+    assert sorted(language.learn_dictionaries(documents(spark, [prose(i, 20) for i in range(250)], lang=langs))) == sorted(langs)
+
+
 def test_language_with_little_text_is_found(spark):
     syllables = {"aa": ["ka", "to", "mi", "ru", "se", "no"], "bb": ["ka", "to", "mi", "ru", "la", "pe"]}
     draw = random.Random(3)

@@ -31,8 +31,8 @@ NEAR = 0.02
 LEAD = 0.01
 
 
-def learn_dictionaries(labelled: DataFrame, size: int = 60_000, slice_chars: int = 600, max_languages: int = 200) -> dict[str, bytes]:
-    """Raw sample text of up to ``size`` bytes for each language of ``labelled`` (``text``, ``lang``).
+def learn_dictionaries(labelled: DataFrame, size: int = 60_000, slice_chars: int = 600) -> dict[str, bytes]:
+    """Raw sample text of up to ``size`` bytes for every language of ``labelled`` (``text``, ``lang``).
 
     Slices of ``slice_chars`` characters are taken from the middle of distinct texts, in the order of a
     hash of the text, until they fill the dictionary; a language with few texts gives longer slices.
@@ -48,7 +48,7 @@ def learn_dictionaries(labelled: DataFrame, size: int = 60_000, slice_chars: int
     levels = distinct.groupBy("lang", level.alias("level")).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("texts"))
     above = F.sum("bytes").over(Window.partitionBy("lang").orderBy(F.desc("level"))) - F.col("bytes")
     needed = levels.withColumn("above", above).groupBy(F.col("lang").alias("of")).agg(F.min(F.when(F.col("above") < size, F.col("level"))).alias("least"), F.sum("texts").alias("texts"))
-    needed = scratch.save(needed.orderBy(F.desc("texts"), "of").limit(max_languages), "needed")
+    needed = scratch.save(needed, "needed")
     chars = F.greatest(F.lit(slice_chars), F.ceil(F.lit(size) / F.col("texts"))).cast("int")
     chosen = rows.join(lookup(needed), F.col("lang") == F.col("of")).where(level >= F.col("least"))
     parts: dict[str, list] = {}
