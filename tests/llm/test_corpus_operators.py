@@ -68,6 +68,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == {i: (len(sets[i]), expected[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("percent", [11, 50, 60, 80, 85, 100])
+def test_bands_keep_the_miss_probability(percent):
+    bands, rows = near_duplicates.band_shape(percent / 100, 1e-6)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1e-6 and bands * rows <= near_duplicates.SIGNATURE
+
+
+def test_pairs_of_low_similarity_are_linked(spark):
+    texts = [text for i in range(60) for text in (prose(i, 200), edited(prose(i, 200), i, 0.05))]
+    sets = [shingles(t) for t in texts]
+    near = [(a, a + 1) for a in range(0, len(texts), 2) if 100 * len(sets[a] & sets[a + 1]) >= 60 * len(sets[a] | sets[a + 1])]
+    found = {r.doc_id: r.component_id for r in near_duplicates.link_near_duplicates(documents(spark, texts), percent=60).collect()}
+    assert len(near) > 20 and found == components(range(len(texts)), near)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (100, 101)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Scratch(spark, "test"), "c")

@@ -26,14 +26,24 @@ from tickflow.llm.components import connected_components
 from tickflow.llm.hashing import mix, shingle_sets, text_slices
 from tickflow.llm.scratch import Scratch
 
-#: 20 bands of 5 values miss a pair of similarity 0.85 with a chance of 8 in a million.
-BANDS, ROWS = 20, 5
 SIGNATURE = 128
 #: Signature values compared at a time.
 BATCH = 32
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def band_shape(similarity: float, miss: float) -> tuple[int, int]:
+    """How many bands of how many values let a pair of this similarity share none with a chance of at most ``miss``.
+
+    Of the shapes that a signature has room for, the one with the longest bands gives the fewest false candidates.
+    """
+    for rows in range(SIGNATURE, 0, -1):
+        for bands in range(1, SIGNATURE // rows + 1):
+            if (1 - similarity**rows) ** bands <= miss:
+                return bands, rows
+    raise ValueError(f"{SIGNATURE} signature values can't find pairs of similarity {similarity} with a miss chance of {miss}")
+
+
 def least_matches(similarity: float, miss: float) -> list[int]:
     """For each batch end, the fewest matches with which a pair stays.
 
@@ -58,12 +68,12 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, n_bands: int, n_rows: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, two numbers that stand for the shingle set, its bands and its signature (16 bits a value)."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.uint64(2) * np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) + np.uint64(1)
+        weights = np.uint64(2) * np.arange(1, n_bands * n_rows + 1, dtype=np.uint64) + np.uint64(1)
         for batch in text_slices(batches):
             sizes, keys, others, bands, packed = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
@@ -74,7 +84,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                     bands.append(None), packed.append(None)
                     continue
                 least = _signature(shingles)
-                rows = (mix(least[: BANDS * ROWS]) * weights).reshape(BANDS, ROWS)
+                rows = (mix(least[: n_bands * n_rows]) * weights).reshape(n_bands, n_rows)
                 bands.append(mix(rows.sum(axis=1, dtype=np.uint64)).view(np.int64))
                 packed.append((least >> np.uint64(48)).astype(np.uint16).view(np.int16))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(others, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.list_(pa.int16()))]
@@ -123,7 +133,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-6)
     out as often, rows without one stay alone; other columns are left out.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    signed = scratch.save(_signatures(docs), "signatures")
+    signed = scratch.save(_signatures(docs, *band_shape(percent / 100, miss)), "signatures")
     linked = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["set_key", "set_key2", "n_shingles"]
     classes = linked.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
