@@ -116,6 +116,13 @@ def test_repeated_lines_match_brute_force(spark):
     assert found == dict(enumerate(repeats(texts, 12)))
 
 
+def test_line_ends_do_not_hide_repeats(spark):
+    lines = [prose(s, 10) for s in range(6)]
+    texts = ["\n".join(lines), "\r\n".join([*lines, "new"]), "\n".join(f"\t{line} \t" for line in lines) + "\nlast"]
+    found = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "new", 2: "last"}
+
+
 def test_leaks_match_brute_force(spark):
     items = [prose(900 + s, n) for s, n in enumerate((3, 8, 30, 90, 400))] + [None, "", "w1 w2"]
     texts = [*ODD, *[f"{prose(s, 300)} {edited(items[s % 5], s, 0.02 * (s % 4))} {prose(s + 50, 200)}" for s in range(30)]]

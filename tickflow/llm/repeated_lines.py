@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.grams import BLANK, split_words
-from tickflow.llm.hashing import text_slices
+from tickflow.llm.hashing import WHITE_SPACE, text_slices
 from tickflow.llm.scratch import Scratch, lookup
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``pos`` (from 0), the line's ``name`` and its number of words."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    return lines.select("doc_id", "pos", F.xxhash64(F.trim("line")).alias("name"), F.size(split_words("line", BLANK)).alias("words"))
+    return lines.select("doc_id", "pos", F.xxhash64(F.trim("line", F.lit(WHITE_SPACE.decode()))).alias("name"), F.size(split_words("line", BLANK)).alias("words"))
 
 
 def _repeated(runs: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id``, ``text`` without later copies of repeated passages, ``n_lines`` and ``n_dropped``, for every row.
 
     A passage is a run of whole lines with at least ``min_words`` words; lines are compared without outer
-    spaces. The copy in the document with the smallest id stays, so every line is left
+    ASCII white space, so line ends may differ. The copy in the document with the smallest id stays, so every line is left
     somewhere. Null texts stay null and count no lines; rows without an id are left as they are. Ids
     should be unique: rows that repeat one lose the lines found for any of them. Other columns are left out.
     """
