@@ -162,6 +162,12 @@ def test_text_measures_match_brute_force(spark):
         assert found[i] == (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_long_text_without_repeats_has_no_repeated_words(spark):
+    # The hashes of "4620409 x y" and "14532794 x y" agree in their lowest 46 bits.
+    text = " ".join(["4620409 x y", *[f"a{i}" for i in range(70_000)], "14532794 x y", *[f"b{i}" for i in range(70_000)]])
+    assert hosts.text_measures(documents(spark, [text])).first().n_repeat_words == 0
+
+
 def test_bad_hosts_lose_good_documents_too(spark):
     good, bad = prose(5, 80), "too short"
     source = ["good"] * 40 + ["bad"] * 40 + ["new"] + [None]

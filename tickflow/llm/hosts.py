@@ -43,16 +43,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.size("words").alias("n"),
         F.length(F.regexp_replace("text", BLANK, "")).alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).alias("n_symbols"),
-        F.length(F.bin(F.size("words"))).alias("bits"),
     )
-    # A window is a number: its hash above, its position in the lowest bits. Sorted, equal windows are neighbours.
+    # Sorted by hash, equal windows are neighbours.
     starts = F.slice("words", 1, F.greatest(F.col("n") - (WINDOW - 1), F.lit(0)))
-    number = lambda word, i: F.call_function("shiftleft", F.xxhash64(word, *[F.get("words", i + j) for j in range(1, WINDOW)]), F.col("bits")).bitwiseOR(i.cast("long"))
-    sorted_windows = counted.withColumn("windows", F.sort_array(F.transform(starts, number)))
-    above = lambda x: F.call_function("shiftright", x, F.col("bits"))
-    twice = F.filter("windows", lambda x, i: (above(x) == above(F.get("windows", i - 1))) | (above(x) == above(F.get("windows", i + 1))))
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
-    repeated = sorted_windows.withColumn("starts", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(low))))
+    window = lambda word, i: F.struct(F.xxhash64(word, *[F.get("words", i + j) for j in range(1, WINDOW)]).alias("hash"), i.cast("long").alias("at"))
+    sorted_windows = counted.withColumn("windows", F.sort_array(F.transform(starts, window)))
+    twice = F.filter("windows", lambda x, i: (x["hash"] == F.get("windows", i - 1)["hash"]) | (x["hash"] == F.get("windows", i + 1)["hash"]))
+    repeated = sorted_windows.withColumn("starts", F.sort_array(F.transform(twice, lambda x: x["at"])))
     start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-WINDOW).cast("long").alias("last"))
     covered = F.aggregate("starts", start, lambda so_far, at: F.struct((so_far["words"] + F.least(F.lit(WINDOW).cast("long"), at - so_far["last"])).alias("words"), at.alias("last")), lambda end: end["words"])
     return repeated.select(
