@@ -98,3 +98,31 @@ def test_unreadable_input_is_recorded_and_raised(spark, data_root, scratch):
         jobs.eod_load_job(spark, staged, layout)
     log = {(r.job_id, r.job_status) for r in read_audit(spark, layout.audit).collect()}
     assert log == {("extract__undated", "failed"), ("EOD_load_trades_undated", "failed")}
+
+
+def test_the_report_query_writes_its_dates_and_audits_them(spark, data_root, scratch, monkeypatch):
+    from tests.compare import rows_of
+    from tickflow.queries import report
+    from tickflow.schema import REPORT_SCHEMA
+    from tickflow.sources.stored import read_dated
+
+    folder = os.path.join(scratch, "lake")
+    monkeypatch.setattr(report, "fresh_folder", lambda spark, name: folder)
+    rows = report.quote_report(spark, f"{data_root}/sf0.001")
+    layout = jobs.Layout.under(folder)
+    assert rows_of(rows.collect()) == rows_of(read_dated(spark, layout.report, REPORT_SCHEMA).collect())
+    dates = {f"analytical_ETL_report_{r.trade_dt}" for r in rows.select("trade_dt").distinct().collect()}
+    assert {(r.job_id, r.job_status) for r in read_audit(spark, layout.audit).collect()} == {(d, "succeeded") for d in dates}
+
+
+def test_the_report_query_records_a_failure(spark, data_root, scratch, monkeypatch):
+    from tickflow.queries import report
+
+    folder = os.path.join(scratch, "lake")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "report"), "w") as f:  # a file where the report folder should be
+        f.write("not a folder")
+    monkeypatch.setattr(report, "fresh_folder", lambda spark, name: folder)
+    with pytest.raises(Exception):
+        report.quote_report(spark, f"{data_root}/sf0.001")
+    assert {r.job_status for r in read_audit(spark, jobs.Layout.under(folder).audit).collect()} == {"failed"}

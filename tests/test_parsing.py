@@ -86,6 +86,15 @@ JSON_CASES = [
     (J_T.replace('"price":560.21', '"price":1000'), "B"),
     (J_T.replace('"event_type":"T"', '"event_type":"t"'), "B"),
     ("[1, 2]", "B"),
+    # The last line of a JSON array file, and other lines that close the list they are read in.
+    (J_T + "]", "B"),
+    (J_T + "] junk", "B"),
+    (J_T + "],[" + J_T, "B"),
+    (J_T + "," + J_T, "B"),
+    (J_T + ',{"seal":"1"}] junk', "B"),
+    ("[" + J_T + "]", "B"),
+    (J_T + ",", "B"),
+    (J_T + "  ", "T"),
 ]
 
 
@@ -117,6 +126,10 @@ def test_diagnosis_names_the_first_invalid_field(spark, data_root):
     found = {r.failed_field: r.lines for r in feeds.diagnosis(df).collect()}
     assert found == {"trade_pr": 1, "rec_type": 2, "ask_size": 1, "trade_dt": 1}
 
+    # A bare NaN is no JSON, but the line still names the field at fault.
+    nan = spark.createDataFrame([("json/2020-08-06/NASDAQ/a.txt", 1, J_T.replace("560.21", "NaN"))], df.schema)
+    assert [r.failed_field for r in feeds.diagnosis(nan).collect()] == ["trade_pr"]
+
     folder = f"{data_root}/sf0.001"
     totals = {r.batch: r.n for r in ingest.quarantine_diagnosis(spark, folder).groupBy("batch").agg({"lines": "sum"}).toDF("batch", "n").collect()}
     assert totals == {r.batch: r.bad for r in ingest.ingest_reconciliation(spark, folder).collect() if r.bad}

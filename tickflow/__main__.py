@@ -4,6 +4,7 @@
     python -m tickflow eod --root <data root> [--append]
     python -m tickflow report --root <data root> [--date YYYY-MM-DD | --from YYYY-MM-DD]
     python -m tickflow daily --landing <landing root> --root <data root>
+    python -m tickflow nightly --root <data root> [--date YYYY-MM-DD]
 
 The data root holds staging/, trade/, quote/, report/ and job_log/. The Spark
 session comes from the environment (spark-submit settings); it must name a
@@ -14,6 +15,7 @@ shared ``spark.checkpoint.dir``. The web UI stays off unless ``--ui`` is given
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("eod")
     p.add_argument("--root", required=True)
     p.add_argument("--append", action="store_true", help="legacy append load instead of the merge")
+    p = sub.add_parser("nightly", help="merge the staged batch, then report its newest trade date alone")
+    p.add_argument("--root", required=True)
+    p.add_argument("--date", help="report this trade date instead")
     p = sub.add_parser("report")
     p.add_argument("--root", required=True)
     group = p.add_mutually_exclusive_group()
@@ -50,14 +55,16 @@ def main(argv: list[str] | None = None) -> None:
         jobs.daily_batch_run(spark, read_feed_files(spark, args.landing), layout)
     elif args.job == "eod":
         jobs.eod_load_job(spark, read_staged(spark, layout.staging), layout, mode="append" if args.append else "merge")
+    elif args.job == "nightly":
+        day = dt.date.fromisoformat(args.date) if args.date else None
+        jobs.nightly_report(spark, read_staged(spark, layout.staging), layout, day)
     else:
         quote_filter = None
         if args.date:
             quote_filter = F.col("trade_dt") == F.lit(args.date).cast("date")
         elif args.start:
             quote_filter = F.col("trade_dt") >= F.lit(args.start).cast("date")
-        trades, quotes = jobs.stored_tables(spark, layout)
-        jobs.report_job(spark, trades, quotes, layout, quote_filter=quote_filter)
+        jobs.report_stored(spark, layout, quote_filter)
 
 
 if __name__ == "__main__":

@@ -9,6 +9,8 @@ kept version of an event does not depend on how rows were grouped.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,41 +55,47 @@ def batch_rows(staged: DataFrame, kind: TableKind) -> DataFrame:
     return rows.select(*kind.columns)
 
 
-def touched_dates(batch: DataFrame) -> DataFrame:
-    """Distinct trade dates of a batch: one row per date, a calendar-bounded table."""
-    return batch.select("trade_dt").distinct()
+def touched_dates(batch: DataFrame) -> list[dt.date | None]:
+    """The distinct trade dates of a batch: days of the calendar, so few enough to hold in a list.
+
+    Collected once per batch and table, and handed to every step that needs them.
+    """
+    return [r.trade_dt for r in batch.select("trade_dt").distinct().collect()]
 
 
-def on_dates(stored: DataFrame, dates: DataFrame, keep: bool) -> DataFrame:
+def on_dates(stored: DataFrame, days: Sequence[dt.date | None], keep: bool = True) -> DataFrame:
     """Stored rows on (``keep``) or off the given dates.
 
-    The dates, distinct days of the calendar, become a literal IN filter on the
-    partition column, so a date-partitioned store reads only the touched folders.
-    Rows without a date share a folder, which counts as touched if the batch has such rows.
+    The dates become a literal IN filter on the partition column, so a date-partitioned
+    store reads only the touched folders. Rows without a date share a folder, which counts
+    as touched if the batch has such rows.
     """
-    listed = [r.trade_dt for r in dates.select("trade_dt").distinct().collect()]
-    days = [day for day in listed if day is not None]
-    on = F.col("trade_dt").isin(days) if days else F.lit(False)
-    if len(days) < len(listed):
+    dated = [day for day in days if day is not None]
+    on = F.col("trade_dt").isin(dated) if dated else F.lit(False)
+    if len(dated) < len(days):
         on = on | F.col("trade_dt").isNull()
     return stored.where(on) if keep else stored.where(F.coalesce(~on, F.lit(True)))
 
 
-def pool(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
-    """Batch rows plus stored rows of the dates the batch touches."""
-    stored_touched = on_dates(stored.select(*kind.columns), touched_dates(batch), True)
-    return batch.select(*kind.columns).unionByName(stored_touched)
+def merged_dates(batch: DataFrame, stored: DataFrame, kind: TableKind, days: Sequence[dt.date | None] | None = None) -> DataFrame:
+    """The new content of every touched date: one latest version per event id.
+
+    ``days`` are the batch's dates where the caller has them already.
+    """
+    return latest_versions(pool(batch, stored, kind, days), list(kind.id), kind.ties)
 
 
-def merged_dates(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
-    """The new content of every touched date: one latest version per event id."""
-    return latest_versions(pool(batch, stored, kind), list(kind.id), kind.ties)
+def pool(batch: DataFrame, stored: DataFrame, kind: TableKind, days: Sequence[dt.date | None] | None = None) -> DataFrame:
+    """Batch rows plus stored rows of the dates the batch touches."""
+    days = touched_dates(batch) if days is None else days
+    return batch.select(*kind.columns).unionByName(on_dates(stored.select(*kind.columns), days))
 
 
 def merge(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataFrame:
     """The whole stored table after the merge: untouched dates as stored, touched dates merged."""
-    untouched = on_dates(stored.select(*kind.columns), touched_dates(batch), False)
-    return untouched.unionByName(merged_dates(batch, stored, kind))
+    days = touched_dates(batch)
+    untouched = on_dates(stored.select(*kind.columns), days, keep=False)
+    return untouched.unionByName(merged_dates(batch, stored, kind, days))
 
 
 def batch_latest_keep_ties(batch: DataFrame, kind: TableKind) -> DataFrame:
@@ -136,9 +144,9 @@ def merge_summary(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataF
     them in every column. Decided on distinct rows (partial aggregation), then
     per event id, then per date.
     """
-    dates = touched_dates(batch)
-    before = on_dates(stored.select(*kind.columns), dates, True)
-    kept = merged_dates(batch, stored, kind)
+    days = touched_dates(batch)
+    before = on_dates(stored.select(*kind.columns), days)
+    kept = merged_dates(batch, stored, kind, days)
     tagged = kept.select(*kind.columns, F.lit(1).alias("_k"), F.lit(0).alias("_s")).unionByName(
         before.select(*kind.columns, F.lit(0).alias("_k"), F.lit(1).alias("_s"))
     )
@@ -153,6 +161,7 @@ def merge_summary(batch: DataFrame, stored: DataFrame, kind: TableKind) -> DataF
     )
     counts = before.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("rows_before"))
     # NULL-safe joins of per-date tables: a batch row without a date touches the NULL date.
+    dates = batch.sparkSession.createDataFrame([(day,) for day in days], "trade_dt date")
     out = dates.join(counts, dates["trade_dt"].eqNullSafe(counts["trade_dt"]), "left").select(dates["trade_dt"], "rows_before")
     out = out.join(per_id, out["trade_dt"].eqNullSafe(per_id["trade_dt"]), "left").drop(per_id["trade_dt"])
     return out.select(

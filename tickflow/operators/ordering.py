@@ -21,7 +21,8 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "position") ->
     once; each row's position is its place in its range plus the rows of all earlier
     ranges, a sum over one row per range.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range partitioning reads its input twice, first for the bounds, so it gets saved rows.
+    ranged = materialize(df).repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS))
     sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

@@ -7,7 +7,8 @@
   per date (or appended, the legacy mode); one audit row per table
   and date.
 * ``report_job``: stored tables -> quote report, written per date; one audit
-  row per date.
+  row per date. ``nightly_report`` merges a batch and reports one date from a
+  small stored table of last trades instead of the whole history.
 
 Every job records 'failed' for its targets and re-raises when a step fails,
 so a chain stops at the first failed stage with the failure on record.
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.paths import batch_name
 from tickflow.operators import merge as mg
+from tickflow.operators.history import KEPT_TRADES, last_trades, trades_for
 from tickflow.operators.report import quote_report
 from tickflow.schema import QUOTE_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, TRADE_SCHEMA
 from tickflow.sources.audit import FAILED, SUCCEEDED, append_audit, audit_rows
 from tickflow.sources.feeds import ingest_lines
 from tickflow.sources.staging import read_staged, write_staged
-from tickflow.sources.stored import append_dates, dates_in, finish_writes, overwrite_dates, read_dated, replace_dates
+from tickflow.sources.stored import (
+    append_dates, dates_in, exists, finish_writes, mark, overwrite_dates, read_dated, replace_dates,
+)
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,14 @@ class Layout:
     quotes: str
     report: str
     audit: str
+    last_trades: str
 
     @classmethod
     def under(cls, root: str) -> "Layout":
         root = root.rstrip("/")
-        return cls(f"{root}/staging", f"{root}/trade", f"{root}/quote", f"{root}/report", f"{root}/job_log")
+        return cls(
+            f"{root}/staging", f"{root}/trade", f"{root}/quote", f"{root}/report", f"{root}/job_log", f"{root}/last_trade"
+        )
 
 
 def _record(rows: DataFrame, layout: Layout) -> None:
@@ -81,19 +88,38 @@ def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFra
     return read_staged(spark, layout.staging)
 
 
+def keeps_last_trades(spark: SparkSession, layout: Layout) -> bool:
+    """Whether the layout has a complete table of last trades, which every load then keeps up to date."""
+    return exists(spark, f"{layout.last_trades}/_built")
+
+
+def keep_last_trades(spark: SparkSession, layout: Layout) -> None:
+    """Build the table of last trades from the stored trades, unless the layout has it. Reads the whole history once."""
+    if keeps_last_trades(spark, layout):
+        return
+    finish_writes(spark, layout.trades, TRADE_SCHEMA)
+    replace_dates(last_trades(read_dated(spark, layout.trades, TRADE_SCHEMA)), layout.last_trades)
+    mark(spark, layout.last_trades, "_built")
+
+
 def _load_one(spark: SparkSession, staged: DataFrame, kind: mg.TableKind, root: str, mode: str, layout: Layout) -> None:
     schema = TRADE_SCHEMA if kind is mg.TRADES else QUOTE_SCHEMA
     batch = mg.batch_rows(staged, kind)
     prefix = f"EOD_load_{kind.target}_"
     job = _dated_job(prefix)
+    derive = None
+    if kind is mg.TRADES and keeps_last_trades(spark, layout):
+        derive = lambda rows: replace_dates(last_trades(rows), layout.last_trades)
     try:
-        finish_writes(spark, root, schema)
+        finish_writes(spark, root, schema, derive)
         stored = read_dated(spark, root, schema)
         if mode == "merge":
-            counts = overwrite_dates(mg.merged_dates(batch, stored, kind), root)
+            counts = overwrite_dates(mg.merged_dates(batch, stored, kind), root, derive)
         elif mode == "append":
             append_dates(mg.batch_latest_keep_ties(batch, kind), root)
-            after = mg.on_dates(read_dated(spark, root, schema), mg.touched_dates(batch), True)
+            after = mg.on_dates(read_dated(spark, root, schema), mg.touched_dates(batch))
+            if derive:
+                derive(after)
             counts = after.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n"))
         else:
             raise ValueError("mode must be 'merge' or 'append'")
@@ -125,7 +151,7 @@ def repair_history(spark: SparkSession, root: str, kind: mg.TableKind) -> None:
     finish_writes(spark, root, schema)
     stored = read_dated(spark, root, schema)
     unclean = mg.version_check(stored, kind).where("rows > events")
-    rows = mg.on_dates(stored, unclean, True).select(*kind.columns)
+    rows = mg.on_dates(stored, mg.touched_dates(unclean)).select(*kind.columns)
     overwrite_dates(mg.latest_versions(rows, list(kind.id), kind.ties), root)
 
 
@@ -141,23 +167,31 @@ def report_job(
     layout: Layout,
     *,
     quote_filter: Column | None = None,
+    last: DataFrame | None = None,
+    n: int = 2,
     **options,
 ) -> DataFrame:
     """Build the quote report and replace its dates in the report folder.
 
     ``quote_filter`` limits the quotes reported (one date, or dates from a
-    first touched date on); earlier history still feeds every value. Returns
-    the report rows of the reported quotes' dates, read back.
+    first touched date on); earlier history still feeds every value. With
+    ``last``, the stored last trades, that history comes from them, and only
+    trades of the reported days are read. Returns the report rows of the
+    reported quotes' dates, read back.
     """
     prefix = "analytical_ETL_report_"
     job = _dated_job(prefix)
     scope = quotes.where(quote_filter) if quote_filter is not None else quotes
     try:
-        report = quote_report(trades, quotes, quote_filter=quote_filter, **options)
+        if last is not None:
+            if n > KEPT_TRADES:
+                raise ValueError(f"the stored last trades give averages of up to {KEPT_TRADES} trades, not {n}")
+            trades = trades_for(scope, trades, last)
+        report = quote_report(trades, quotes, quote_filter=quote_filter, n=n, **options)
         # Files keep the display order inside each date: symbol, exchange, newest quote first.
         order = ["symbol", "exchange", F.col("event_tm").desc(), "event_seq_nb"]
         replace_dates(report.select(*REPORT_COLUMNS), layout.report, order)
-        written = mg.on_dates(read_dated(spark, layout.report, REPORT_SCHEMA), mg.touched_dates(scope), True)
+        written = mg.on_dates(read_dated(spark, layout.report, REPORT_SCHEMA), mg.touched_dates(scope))
     except Exception:
         _record_failure(dates_in(scope), prefix, job, layout)
         raise
@@ -167,6 +201,15 @@ def report_job(
     return written
 
 
+def report_stored(spark: SparkSession, layout: Layout, quote_filter: Column | None = None) -> DataFrame:
+    """``report_job`` on the layout's own tables, through the last trades if it keeps them and ``quote_filter`` is given."""
+    trades, quotes = stored_tables(spark, layout)
+    last = None
+    if quote_filter is not None and keeps_last_trades(spark, layout):
+        last = read_dated(spark, layout.last_trades, TRADE_SCHEMA)
+    return report_job(spark, trades, quotes, layout, quote_filter=quote_filter, last=last)
+
+
 def first_touched_date(staged: DataFrame) -> dt.date | None:
     """The earliest trade date among a batch's loadable rows (one scalar)."""
     rows = staged.where(F.col("partition").isin("T", "Q") & F.col("arrival_tm").isNotNull())
@@ -181,13 +224,26 @@ def staged_batch_report(spark: SparkSession, staged: DataFrame, layout: Layout,
     """
     d0 = first_touched_date(staged) if from_first_touched else None
     eod_load_job(spark, staged, layout)
-    trades, quotes = stored_tables(spark, layout)
-    quote_filter = None
-    if from_first_touched:
-        if d0 is None:
-            return spark.createDataFrame([], quote_report(trades, quotes).schema)
-        quote_filter = F.col("trade_dt") >= F.lit(d0)
-    return report_job(spark, trades, quotes, layout, quote_filter=quote_filter)
+    if not from_first_touched:
+        return report_stored(spark, layout)
+    if d0 is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return report_stored(spark, layout, F.col("trade_dt") >= F.lit(d0))
+
+
+def nightly_report(spark: SparkSession, staged: DataFrame, layout: Layout, day: dt.date | None = None) -> DataFrame:
+    """Merge a day's batch, then report ``day`` alone: by default the latest trade date among the batch's quotes.
+
+    The first run builds the table of last trades. Every merge then renews the dates it wrote in
+    it, corrections of old trades included, so the report reads no earlier trade folder.
+    """
+    keep_last_trades(spark, layout)
+    eod_load_job(spark, staged, layout)
+    if day is None:
+        day = mg.batch_rows(staged, mg.QUOTES).agg(F.max("trade_dt")).first()[0]
+    if day is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return report_stored(spark, layout, F.col("trade_dt") == F.lit(day))
 
 
 def daily_batch_run(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:

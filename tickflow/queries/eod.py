@@ -8,6 +8,7 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,6 +162,13 @@ def staged_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_dated(spark, layout.report, REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
 
+def nightly_report(spark: SparkSession, tables_dir: str, d: str | None = None) -> DataFrame:
+    """Merge the batch, then report only its newest trade date (or ``d``) from the stored last trades."""
+    layout = fresh_layout(spark, tables_dir, "nightly-date")
+    day = dt.date.fromisoformat(d) if d else None
+    return jobs.nightly_report(spark, table(spark, tables_dir, "tick_events"), layout, day).select(*REPORT_COLUMNS)
+
+
 def report_incremental_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the batch, then rebuild the report from its earliest touched date on."""
     layout = fresh_layout(spark, tables_dir, "rebuild")

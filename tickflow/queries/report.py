@@ -14,7 +14,9 @@ from tickflow.operators import report as rpt
 from tickflow.operators import sequence as seq
 from tickflow.operators.corrections import correct_quotes, correct_trades
 from tickflow.operators.ordering import positions
+from tickflow.plans import jobs
 from tickflow.queries.tables import table
+from tickflow.sources.workspace import fresh_folder
 
 KEY = ["symbol", "exchange"]
 DEFAULT_DATE = "2025-03-27"
@@ -28,9 +30,17 @@ def _quotes(spark, tables_dir):
     return table(spark, tables_dir, "eod_quotes")
 
 
+def _report(spark, tables_dir):
+    return rpt.quote_report(_trades(spark, tables_dir), _quotes(spark, tables_dir))
+
+
 def quote_report(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
-    """Every stored quote with last trade, moving average and movement from the previous close."""
-    return rpt.quote_report(_trades(spark, tables_dir), _quotes(spark, tables_dir), n=n)
+    """Every stored quote with last trade, moving average and movement from the previous close.
+
+    The report job: the rows are written by date to a new report folder, with one audit row per date.
+    """
+    layout = jobs.Layout.under(fresh_folder(spark, "report"))
+    return jobs.report_job(spark, _trades(spark, tables_dir), _quotes(spark, tables_dir), layout, n=n)
 
 
 def quote_report_window(
@@ -131,17 +141,17 @@ def event_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quote report numbered in display order."""
-    return rpt.report_order(quote_report(spark, tables_dir))
+    return rpt.report_order(_report(spark, tables_dir))
 
 
 def report_top_n(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first n rows of the quote report in display order."""
-    return rpt.report_top_n(quote_report(spark, tables_dir), n)
+    return rpt.report_top_n(_report(spark, tables_dir), n)
 
 
 def report_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report date: counts of quotes, of missing last trades and closes, and exact sums."""
-    return rpt.report_quality_summary(quote_report(spark, tables_dir))
+    return rpt.report_quality_summary(_report(spark, tables_dir))
 
 
 def history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,9 +130,16 @@ def _json_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
     arrival_tm, rec_type, trade_pr and trade_size. Values may be JSON numbers or
     strings; extra keys and key order do not matter."""
     line = F.col("line")
-    # Read as a one-element array, so that a second object or trailing text makes the line bad.
-    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(JSON_FIELDS), {"allowSingleQuotes": "false"})
-    j = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    # Read as the first of two list elements. The second names the line's hash, so a line that
+    # closes the list itself, holds a second object or has trailing text can't bring it along.
+    seal = F.xxhash64(line).cast("string")
+    listed = F.from_json(
+        F.concat(F.lit("["), line, F.lit(',{"seal":"'), seal, F.lit('"}]')),
+        T.ArrayType(T.StructType([*JSON_FIELDS.fields, T.StructField("seal", T.StringType())])),
+        {"allowSingleQuotes": "false"},
+    )
+    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1))["seal"] == seal)
+    j = F.when(whole, F.get(listed, F.lit(0)))
     # A variant keeps a price as written; the text fields above turn 0.0005 into 5.0E-4.
     s = lines.select(*keep, line.alias("p_line"), j.alias("j"), F.try_parse_json(line).alias("v"))
     rec = F.col("j.event_type")

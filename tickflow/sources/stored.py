@@ -10,6 +10,7 @@ the replacement from there, so no stored row is lost.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(p)
 
 
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file into ``folder``; readers skip names that begin with an underscore."""
     p, files = _files(spark, f"{folder}/{name}")
     files.create(p).close()
 
@@ -55,24 +57,28 @@ def replace_dates(rows: DataFrame, root: str, order: list | None = None) -> None
     _write_by_date(rows, root, "overwrite", order)
 
 
-def overwrite_dates(rows: DataFrame, root: str) -> DataFrame:
+def overwrite_dates(rows: DataFrame, root: str, derive: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Replace the dates present in ``rows``, which may be computed from ``root`` itself.
 
+    ``derive`` gets the new content of those dates and brings tables made from the store up to date.
+    It runs again if the job stops before the end, so it must be repeatable.
     Returns the row count ``n`` of each date written (one row per calendar day).
     """
     spark = rows.sparkSession
     pending = f"{root}/_pending/{uuid.uuid4().hex}"
     rows.write.parquet(pending)
-    _mark(spark, pending, "_complete")
+    mark(spark, pending, "_complete")
     written = spark.read.schema(rows.schema).parquet(pending)
     replace_dates(written, root)
+    if derive:
+        derive(written)
     counts = written.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n")).collect()
     path, files = _files(spark, pending)
     files.delete(path, True)
     return spark.createDataFrame(counts, "trade_dt date, n long")
 
 
-def finish_writes(spark: SparkSession, root: str, schema: T.StructType) -> None:
+def finish_writes(spark: SparkSession, root: str, schema: T.StructType, derive: Callable[[DataFrame], None] | None = None) -> None:
     """Complete a replacement of dates that an earlier job left half done; call it before reading to write.
 
     A folder that was never written whole is skipped: its job had replaced nothing yet.
@@ -84,8 +90,11 @@ def finish_writes(spark: SparkSession, root: str, schema: T.StructType) -> None:
     for status in files.listStatus(path):
         pending = status.getPath().toString()
         if exists(spark, f"{pending}/_complete") and not exists(spark, f"{pending}/_applied"):
-            replace_dates(spark.read.schema(schema).parquet(pending), root)
-            _mark(spark, pending, "_applied")
+            rows = spark.read.schema(schema).parquet(pending)
+            replace_dates(rows, root)
+            if derive:
+                derive(rows)
+            mark(spark, pending, "_applied")
 
 
 def append_dates(rows: DataFrame, root: str) -> None:
