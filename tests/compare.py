@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["feed_lines", "tick_events", "eod_trades", "eod_quotes", "job_log"]
+TABLES = ["feed_lines", "tick_events", "eod_trades", "eod_quotes", "job_log", "feed_files"]
 
 
 def _norm(v):

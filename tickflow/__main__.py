@@ -20,8 +20,9 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.paths import FEED_FILE_PATH
 from tickflow.plans import jobs
-from tickflow.sources.feeds import read_feed_files
+from tickflow.sources.feeds import landing_files, read_feed_files
 from tickflow.sources.staging import read_staged
 
 
@@ -49,10 +50,11 @@ def main(argv: list[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"tickflow-{args.job}")
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     layout = jobs.Layout.under(args.root)
-    if args.job == "ingest":
-        jobs.ingest_job(spark, read_feed_files(spark, args.landing), layout)
-    elif args.job == "daily":
-        jobs.daily_batch_run(spark, read_feed_files(spark, args.landing), layout)
+    if args.job in ("ingest", "daily"):
+        lines = read_feed_files(spark, args.landing, numbered=False)
+        files = landing_files(spark, args.landing).where(F.col("file_path").rlike(FEED_FILE_PATH))
+        run = jobs.ingest_job if args.job == "ingest" else jobs.daily_batch_run
+        run(spark, lines, layout, files)
     elif args.job == "eod":
         jobs.eod_load_job(spark, read_staged(spark, layout.staging), layout, mode="append" if args.append else "merge")
     elif args.job == "nightly":

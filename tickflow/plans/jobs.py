@@ -71,13 +71,14 @@ def _record_failure(targets: DataFrame, prefix: str, job: Column, layout: Layout
         _record(audit_rows(targets.sparkSession.range(1), FAILED, F.lit(f"{prefix}undated")), layout)
 
 
-def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:
+def ingest_job(spark: SparkSession, lines: DataFrame, layout: Layout, files: DataFrame | None = None) -> DataFrame:
     """Parse every landing-area line into staged events and replace the staging area.
 
     ``lines`` has (file_path, line_no, line); audit ids are
-    ``extract__<feed>_<folder>`` per batch. Returns the staged events read back.
+    ``extract__<feed>_<folder>`` per batch. With ``files``, a listing of the feed files, the
+    batches come from their names and the text is read once. Returns the staged events read back.
     """
-    batches = lines.select(batch_name(F.col("file_path")).alias("batch")).distinct()
+    batches = (lines if files is None else files).select(batch_name(F.col("file_path")).alias("batch")).distinct()
     job = F.concat(F.lit("extract__"), F.col("batch"))
     try:
         write_staged(ingest_lines(lines), layout.staging)
@@ -246,7 +247,7 @@ def nightly_report(spark: SparkSession, staged: DataFrame, layout: Layout, day:
     return report_stored(spark, layout, F.col("trade_dt") == F.lit(day))
 
 
-def daily_batch_run(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:
+def daily_batch_run(spark: SparkSession, lines: DataFrame, layout: Layout, files: DataFrame | None = None) -> DataFrame:
     """Ingest the landing area, merge the staged batch, rebuild the report; stop at the first failure."""
-    staged = ingest_job(spark, lines, layout)
+    staged = ingest_job(spark, lines, layout, files)
     return staged_batch_report(spark, staged, layout)

@@ -8,6 +8,8 @@ Python runs per line -- and every conversion is a ``try_`` form.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,8 @@ from pyspark.sql import types as T
 from tickflow.functions.parsing import field, parse_date, parse_int, parse_price, parse_timestamp
 from tickflow.functions.paths import FEED_FILE_PATH, batch_name
 from tickflow.schema import EVENT_COLUMNS, PRICE
+from tickflow.sources.stored import hadoop_path
+from tickflow.sources.workspace import fresh_folder
 
 MEASURES = ["trade_pr", "trade_size", "bid_pr", "bid_size", "ask_pr", "ask_size"]
 COMMON = ["trade_dt", "arrival_tm", "rec_type", "symbol", "event_tm", "event_seq_nb", "exchange"]
@@ -32,33 +36,77 @@ JSON_FIELDS = T.StructType(
 )
 
 
-def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
+def _below(spark: SparkSession, root: str, path: Column) -> Column:
+    """``path``, the address of a file under ``root``, as its path relative to ``root``.
+
+    Spark writes addresses with percent signs for odd characters, but leaves a plus sign alone, and
+    with one slash or three after ``file:``.
+    """
+    folder, files = hadoop_path(spark, root)
+    above = re.sub("(?<=:)/+", "/", files.makeQualified(folder).toString())
+    plain = F.url_decode(F.replace(F.regexp_replace(path, "(?<=^[A-Za-z0-9]{1,20}:)/+", "/"), F.lit("+"), F.lit("%2B")))
+    return F.substr(plain, F.lit(len(above) + 2))
+
+
+def read_feed_files(spark: SparkSession, root: str, numbered: bool = True) -> DataFrame:
     """Every line of every feed file under ``root`` as (file_path, line_no, line).
 
-    ``file_path`` is relative to ``root`` (for example
-    ``csv/2025-06-02/NYSE/part-000.txt``). Files are read in parallel splits;
-    line numbers are rebuilt exactly from per-split row counts (a small table
-    with one row per split) instead of reading any file in one task.
+    ``file_path`` is relative to ``root`` (for example ``csv/2025-06-02/NYSE/part-000.txt``);
+    other files are left out, and so are names that begin with ``_`` or ``.``, which Spark takes
+    for unfinished files. A line ends with a line feed, a carriage return or both; an end that
+    closes the file starts no further line, and a byte-order mark that opens it is dropped.
+
+    Files are read once, in parallel splits, however large they are. To number the lines, the
+    splits are saved with each line's place in its split, and the lines of all earlier splits of
+    the file are added: a small table with one row per split, counted without the text. Without
+    ``numbered``, ``line_no`` is NULL and nothing is saved.
     """
-    root = root.rstrip("/")
-    raw = spark.read.option("recursiveFileLookup", "true").text(root)
-    raw = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
+    raw = spark.read.option("recursiveFileLookup", "true").text(root.rstrip("/"))
+    rows = raw.select(
+        _below(spark, root, F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
-    )
-    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    w = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    # One row per input split: adaptive execution broadcasts it when it is small.
-    out = raw.join(splits.drop("_n"), ["_path", "_start"])
-    rel = F.regexp_extract(F.col("_path"), r"((csv|json)/[^/]+/[^/]+/[^/]+)$", 1)
-    return out.select(
-        rel.alias("file_path"),
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long").alias("line_no"),
-        "line",
     ).where(F.col("file_path").rlike(FEED_FILE_PATH))
+    if not numbered:
+        return rows.select("file_path", F.lit(None).cast("long").alias("line_no"), "line")
+    folder = fresh_folder(spark, "lines")
+    rows.write.parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder)
+    splits = rows.groupBy("file_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    w = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("file_path", "_start", (F.coalesce(F.sum("_n").over(w), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # One row per input split: adaptive execution broadcasts it when it is small.
+    return rows.join(before, ["file_path", "_start"]).select("file_path", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
+
+
+def landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file in ``root``'s ``csv`` and ``json`` folders with its size: (file_path, bytes).
+
+    A listing by file metadata; no content is read. Spark makes no rows for empty files, so they
+    come from the list of names that it has made to plan the scan. ``file_path`` is relative to ``root``.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.rstrip("/"))
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string")
+    names = names.select(_below(spark, root, F.col("name")).alias("file_path")).where(F.col("file_path").rlike("^(csv|json)/"))
+    sizes = files.select(_below(spark, root, F.col("_metadata.file_path")).alias("file_path"), "length")
+    return names.join(sizes, "file_path", "left").select("file_path", F.coalesce("length", F.lit(0)).alias("bytes"))
+
+
+def landing_inventory(files: DataFrame, status: DataFrame) -> DataFrame:
+    """Per feed batch: its feed files, empty ones among them, misplaced files, bytes to read, and whether it was ingested.
+
+    ``files`` as from ``landing_files``; ``status`` is the current status of each job id.
+    """
+    feed = F.col("file_path").rlike(FEED_FILE_PATH)
+    batches = files.groupBy(batch_name(F.col("file_path")).alias("batch")).agg(
+        F.count_if(feed).alias("files"),
+        F.count_if(feed & (F.col("bytes") == 0)).alias("empty_files"),
+        F.count_if(~feed).alias("other_files"),
+        F.coalesce(F.sum(F.when(feed, F.col("bytes"))), F.lit(0)).alias("feed_bytes"),
+    )
+    current = status.select(F.col("job_id"), F.col("job_status").alias("ingest_status"))
+    return batches.join(current, F.concat(F.lit("extract__"), F.col("batch")) == F.col("job_id"), "left").drop("job_id")
 
 
 def feed_text_scan(lines: DataFrame) -> DataFrame:

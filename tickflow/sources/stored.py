@@ -28,7 +28,7 @@ def read_dated(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", root).parquet(root).select(*cols)
 
 
-def _files(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """``path`` and the Hadoop file system that serves it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,13 +36,13 @@ def _files(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    p, files = _files(spark, path)
+    p, files = hadoop_path(spark, path)
     return files.exists(p)
 
 
 def mark(spark: SparkSession, folder: str, name: str) -> None:
     """Put an empty file into ``folder``; readers skip names that begin with an underscore."""
-    p, files = _files(spark, f"{folder}/{name}")
+    p, files = hadoop_path(spark, f"{folder}/{name}")
     files.create(p).close()
 
 
@@ -73,7 +73,7 @@ def overwrite_dates(rows: DataFrame, root: str, derive: Callable[[DataFrame], No
     if derive:
         derive(written)
     counts = written.groupBy("trade_dt").agg(F.count(F.lit(1)).alias("n")).collect()
-    path, files = _files(spark, pending)
+    path, files = hadoop_path(spark, pending)
     files.delete(path, True)
     return spark.createDataFrame(counts, "trade_dt date, n long")
 
@@ -84,7 +84,7 @@ def finish_writes(spark: SparkSession, root: str, schema: T.StructType, derive:
     A folder that was never written whole is skipped: its job had replaced nothing yet.
     Folders of earlier jobs are marked as applied, not removed.
     """
-    path, files = _files(spark, f"{root}/_pending")
+    path, files = hadoop_path(spark, f"{root}/_pending")
     if not files.exists(path):
         return
     for status in files.listStatus(path):
