@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import bpe, decontamination, hosts, language, licenses, near_duplicates, quality, repeated_lines, toxicity, warc
+from tickflow.llm import bpe, decontamination, hosts, infilling, language, licenses, near_duplicates, quality, repeated_lines, toxicity, warc
 from tickflow.llm.scratch import Scratch
 from tickflow.llm.toxicity import in_fold
 
@@ -150,3 +150,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.when(F.col("response.type") == "revisit", page("response.refers_to")).alias("refers_to"),
     )
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from that.
+
+    Columns: ``doc_id``, ``n`` (code points), ``form``, ``prefix_chars``, ``middle_chars``, ``output_sha256``, ``restored_sha256``.
+    """
+    made = infilling.fill_in_middle(_table(spark, tables_dir, "documents"))
+    back = infilling.restored(F.col("form"), F.col("output"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
