@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import bpe, decontamination, hosts, infilling, language, licenses, near_duplicates, quality, repeated_lines, toxicity, warc
+from tickflow.llm import bpe, decontamination, hosts, infilling, language, licenses, near_duplicates, packing, quality, repeated_lines, toxicity, warc
 from tickflow.llm.scratch import Scratch
 from tickflow.llm.toxicity import in_fold
 
@@ -160,3 +160,13 @@ def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = infilling.fill_in_middle(_table(spark, tables_dir, "documents"))
     back = infilling.restored(F.col("form"), F.col("output"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards of near-equal bytes; equal texts share a shard where they fit.
+
+    Columns: ``doc_id``, ``size``, ``text_crc32``, ``law`` (``bytes``), ``shard``, ``slot``, ``grown_shard`` (null: the
+    number of shards may move any document).
+    """
+    placed = packing.assign_shards(_table(spark, tables_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
