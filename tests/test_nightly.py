@@ -8,40 +8,22 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tests.ticks import quote, staged, trade
 from tickflow.operators.history import last_trades, trades_for
 from tickflow.operators.report import quote_report
 from tickflow.plans import jobs
 from tickflow.queries import eod
 from tickflow.queries.tables import table
-from tickflow.schema import EVENT_SCHEMA, QUOTE_SCHEMA, REPORT_SCHEMA, TRADE_SCHEMA
+from tickflow.schema import QUOTE_SCHEMA, REPORT_SCHEMA, TRADE_SCHEMA
 from tickflow.sources.audit import read_audit
 from tickflow.sources.stored import adopt, read_dated
 
 
-def at(day: int, hour: int) -> dt.datetime:
-    return dt.datetime(2025, 3, day, hour)
-
-
-def trade(day, symbol, hour, seq, price, arrival=20, event_day=None):
-    return (dt.date(2025, 3, day), symbol, "NYSE", at(event_day or day, hour), seq, at(day, arrival), Decimal(price))
-
-
-def quote(day, symbol, hour, seq, event_day=None):
-    return (dt.date(2025, 3, day), symbol, "NYSE", at(event_day or day, hour), seq, at(day, 20), Decimal(9), 1, Decimal(11), 2)
-
-
-def staged(spark, trades, quotes):
-    rows = [(t[0], t[5], "T", t[1], t[3], t[4], t[2], t[6], 1, Decimal(0), 0, Decimal(0), 0, "T", "") for t in trades]
-    rows += [(q[0], q[5], "Q", q[1], q[3], q[4], q[2], Decimal(0), 0, *q[6:], "Q", "") for q in quotes]
-    return spark.createDataFrame(rows, EVENT_SCHEMA)
-
-
 # AA trades daily; BB traded twice long ago; CC has a trade whose event lies on a later day than its date.
 TRADES = [
     trade(3, "AA", 9, 1, 10), trade(3, "AA", 10, 2, 11), trade(3, "BB", 9, 1, 20), trade(3, "BB", 11, 2, 22),

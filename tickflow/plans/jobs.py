@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,10 @@ from tickflow.functions.paths import batch_name
 from tickflow.operators import merge as mg
 from tickflow.operators.history import KEPT_TRADES, last_trades, trades_for
 from tickflow.operators.report import quote_report
+from tickflow.operators.restatement import State, restatements
+from tickflow.operators.status import DAILY_STAGES, dates_to_rerun
 from tickflow.schema import QUOTE_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, TRADE_SCHEMA
-from tickflow.sources.audit import FAILED, SUCCEEDED, append_audit, audit_rows
+from tickflow.sources.audit import FAILED, SUCCEEDED, append_audit, audit_rows, read_audit
 from tickflow.sources.feeds import ingest_lines
 from tickflow.sources.staging import read_staged, write_staged
 from tickflow.sources.stored import (
@@ -247,6 +251,43 @@ def nightly_report(spark: SparkSession, staged: DataFrame, layout: Layout, day:
     return report_stored(spark, layout, F.col("trade_dt") == F.lit(day))
 
 
+def report_restatements(spark: SparkSession, staged: DataFrame, layout: Layout) -> DataFrame:
+    """The report rows that merging ``staged`` would add or change, with old and new values; the stores stay as they are."""
+    keep_last_trades(spark, layout)
+    stored = State(*stored_tables(spark, layout), read_dated(spark, layout.last_trades, TRADE_SCHEMA))
+    return restatements(mg.batch_rows(staged, mg.TRADES), mg.batch_rows(staged, mg.QUOTES), stored)
+
+
+def recover_failed_runs(spark: SparkSession, staged: DataFrame, layout: Layout) -> DataFrame:
+    """Redo what the audit log says has failed: loads of single tables and dates, and reports.
+
+    Of the batch, only rows whose table and date have failed to load are merged. Reports are rebuilt for
+    the dates that failed and for all from the first reloaded date on, since those rows change later
+    days' values. Failed ingests are not redone. Returns the rebuilt rows; a second run finds nothing to do.
+    """
+    failed = dates_to_rerun(read_audit(spark, layout.audit)).where(F.col("trade_dt").isNotNull())
+    dates = {stage: [] for stage in DAILY_STAGES}
+    for row in failed.where(F.col("stage").isin(list(dates))).select("stage", "trade_dt").collect():  # days of the calendar
+        dates[row.stage].append(row.trade_dt)
+    parts = {"T": dates["EOD_load_trades"], "Q": dates["EOD_load_quotes"]}
+    batch = staged.where(reduce(or_, [(F.col("partition") == kind) & F.col("trade_dt").isin(days) for kind, days in parts.items()]))
+    start = first_touched_date(batch) if any(parts.values()) else None
+    if start is not None:
+        tables = [kind.target for kind in (mg.TRADES, mg.QUOTES) if parts[kind.rec_type]]
+        eod_load_job(spark, batch, layout, tables=tables)
+    reports = dates["analytical_ETL_report"]
+    if start is None and not reports:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    due = F.col("trade_dt").isin(reports)
+    rebuilt = report_stored(spark, layout, due if start is None else due | (F.col("trade_dt") >= F.lit(start)))
+    # A failed report of a date without quotes is done as well: it has no rows.
+    empty = sorted(set(reports) - set(mg.touched_dates(rebuilt)))
+    if empty:
+        rows = spark.createDataFrame([(str(day),) for day in empty], "date_text string")
+        _record(audit_rows(rows, SUCCEEDED, _dated_job("analytical_ETL_report_"), F.lit(0)), layout)
+    return rebuilt
+
+
 def daily_batch_run(spark: SparkSession, lines: DataFrame, layout: Layout, files: DataFrame | None = None) -> DataFrame:
     """Ingest the landing area, merge the staged batch, rebuild the report; stop at the first failure."""
     staged = ingest_job(spark, lines, layout, files)

@@ -19,7 +19,7 @@ from tickflow.operators import status as st
 from tickflow.plans import jobs
 from tickflow.queries.tables import table
 from tickflow.schema import AUDIT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
-from tickflow.sources.audit import read_audit
+from tickflow.sources.audit import append_audit, read_audit
 from tickflow.sources.stored import adopt, read_dated
 from tickflow.sources.workspace import fresh_folder
 
@@ -169,6 +169,19 @@ def nightly_report(spark: SparkSession, tables_dir: str, d: str | None = None) -
     return jobs.nightly_report(spark, table(spark, tables_dir, "tick_events"), layout, day).select(*REPORT_COLUMNS)
 
 
+def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report row that merging the batch adds or changes, with old and new values."""
+    layout = fresh_layout(spark, tables_dir, "restatements")
+    return jobs.report_restatements(spark, table(spark, tables_dir, "tick_events"), layout)
+
+
+def failed_run_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the dates whose load failed, then rebuild the reports that failed or are out of date; their rows."""
+    layout = fresh_layout(spark, tables_dir, "recovery")
+    append_audit(table(spark, tables_dir, "job_log").withColumn("row_count", F.lit(None).cast("long")), layout.audit)
+    return jobs.recover_failed_runs(spark, table(spark, tables_dir, "tick_events"), layout).select(*REPORT_COLUMNS)
+
+
 def report_incremental_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the batch, then rebuild the report from its earliest touched date on."""
     layout = fresh_layout(spark, tables_dir, "rebuild")
