@@ -16,7 +16,6 @@ import base64
 import gc
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -25,8 +24,8 @@ from pyspark.sql import DataFrame
 from tickflow.llm.hashing import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Cached arcs, and cached pieces, of one transducer; at the limit the cache starts anew.
-MAX_ARCS, MAX_PIECES = 250_000, 300_000
+#: Arcs that a transducer keeps before it starts anew, and pieces in each of its two generations of them.
+MAX_ARCS, MAX_PIECES = 250_000, 150_000
 #: Bytes read before a state looks for tokens that are already certain.
 LOOKAHEAD = 24
 #: Characters that are split at a time.
@@ -39,16 +38,20 @@ def parse_ranks(lines: list[bytes]) -> dict[bytes, int]:
 
 
 class Pieces(dict):
-    """Packed token ids by piece of text; asks the transducer for a piece it lacks."""
+    """Packed token ids by piece of text; asks the transducer for a piece it lacks.
+
+    When it is full, its pieces become the older generation, from which those still in use come back.
+    """
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self.encode(piece)
+        packed = self.older.get(piece) or self.encode(piece)
         if len(piece) < 64:
-            if len(self) > MAX_PIECES:
+            if len(self) >= MAX_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
@@ -62,7 +65,7 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longer = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.pieces = Pieces(self.piece)
         self._restart()
 
@@ -91,11 +94,11 @@ class Transducer:
         """
         if left < 0:
             return True
-        if (known := self.apart.get((left, right))) is None:
+        if (apart := self.apart.get(left << 32 | right)) is None:
             if len(self.apart) > MAX_ARCS:
                 self.apart.clear()
-            self.apart[left, right] = known = self._stay_apart(left, right)
-        return known
+            self.apart[left << 32 | right] = apart = self._stay_apart(left, right)
+        return apart
 
     def _stay_apart(self, left: int, right: int) -> bool:
         a, b, before = left, right, len(self.ranks)
@@ -123,23 +126,28 @@ class Transducer:
         """Make the arc that reads ``byte``: the number of the next state, inverted if tokens are now certain."""
         pending, ends, start = self.states[state]
         pending += bytes((byte,))
-        ranks, longer, n, cut = self.ranks, self.longer, len(pending), 0
-        while pending[start:] not in longer and pending[start:] not in ranks:
+        ranks, longer, apart, n, cut = self.ranks.get, self.longer, self.apart.get, len(pending), 0
+        while (rest := pending[start:]) not in longer and ranks(rest) is None:
             start += 1  # no token begins as early as this any more
         for at in range(start, n):
-            token = ranks.get(pending[at:])
-            if token is not None and self._fits(ends[at], token):
-                ends += (token,)
-                break
-        if n >= LOOKAHEAD:
-            shared = set(self._path(ends, n))
-            for j in range(start, n):
-                if pending[j:] in longer:  # a longer token may still begin here
-                    shared.intersection_update(self._path(ends, j))
-            cut = max(shared)
+            token = ranks(pending[at:])
+            if token is not None:
+                fits = apart(ends[at] << 32 | token)
+                if fits or fits is None and self._fits(ends[at], token):
+                    ends += (token,)
+                    break
+        number = len(self.states)
+        if n < LOOKAHEAD:  # no other text leads to this state
+            self.states.append((pending, ends, start))
+            self.arcs[state << 8 | byte] = number
+            return number
+        shared = set(self._path(ends, n))
+        for j in range(start, n):
+            if pending[j:] in longer:  # a longer token may still begin here
+                shared.intersection_update(self._path(ends, j))
+        cut = max(shared)
         after = (pending[cut:], ends[cut:], max(start - cut, 0))
-        if (number := self.numbers.get(after)) is None:
-            number = self.numbers[after] = len(self.states)
+        if (number := self.numbers.setdefault(after, number)) == len(self.states):
             self.states.append(after)
         if cut:
             self.emits[state << 8 | byte] = tuple(ends[j] for j in reversed(self._path(ends, cut)) if j > 0)
@@ -206,16 +214,6 @@ class Utf8Stream:
         return rest.decode(errors="replace")
 
 
-@lru_cache(maxsize=2)
-def _transducer(rank_lines: tuple[bytes, ...], pattern: str) -> Transducer:
-    return Transducer(parse_ranks(list(rank_lines)), pattern)
-
-
-@lru_cache(maxsize=2)
-def _vocabulary(rank_lines: tuple[bytes, ...]) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(list(rank_lines)).items()}
-
-
 def _rank_lines(rank_file: str) -> tuple[bytes, ...]:
     """The vocabulary, read once where the job is planned; its size does not follow the data."""
     with open(rank_file, "rb") as lines:
@@ -227,16 +225,22 @@ def _id_type(docs: DataFrame) -> str:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], lines: tuple[bytes, ...], pattern: str) -> Iterator[pa.RecordBatch]:
-    transducer = _transducer(lines, pattern)
+    transducer = Transducer(parse_ranks(list(lines)), pattern)
+    thresholds = gc.get_threshold()
     gc.freeze()  # else each collection walks the whole vocabulary
     gc.set_threshold(200_000, 50, 1000)
-    for batch in text_slices(batches):
-        tokens = [b"".join(transducer.encode(text.as_py() or "")) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
+    try:
+        for batch in text_slices(batches):
+            tokens = [b"".join(transducer.encode(text.as_py() or "")) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
+    finally:  # Spark keeps the process for tasks of other jobs, which need the memory
+        vars(transducer).clear()
+        gc.set_threshold(*thresholds)
+        gc.unfreeze()
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], lines: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
-    vocabulary = _vocabulary(lines)
+    vocabulary = {rank: token for token, rank in parse_ranks(list(lines)).items()}
     for batch in text_slices(batches, "tokens"):
         texts = []
         for packed in batch.column("tokens"):
