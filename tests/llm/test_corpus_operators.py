@@ -18,7 +18,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tickflow.llm import bpe, decontamination, hosts, language, licenses, near_duplicates, quality, repeated_lines, toxicity, warc
+from tickflow.llm import bpe, decontamination, hosts, language, licenses, near_duplicates, quality, repeated_lines, samples, toxicity, warc
 from tickflow.llm.components import connected_components
 from tickflow.llm.queries import rank_file
 from tickflow.llm.scratch import Scratch
@@ -168,6 +168,36 @@ def test_long_text_without_repeats_has_no_repeated_words(spark):
     assert hosts.text_measures(documents(spark, [text])).first().n_repeat_words == 0
 
 
+def test_one_bad_document_does_not_condemn_a_small_host(spark):
+    good, bad = prose(1, 80), "too short"
+    texts = [bad if i % 10 == 0 else f"{good} {i}" for i in range(200)]
+    rows = hosts.judge_hosts(documents(spark, texts, source=[f"h{i}" for i in range(200)])).collect()
+    assert all(r.host_kept and abs(r.host_rate - 0.1) < 0.01 for r in rows)
+    # Hosts of ten documents that are wholly bad or nearly clean: their own documents count, one bad document is forgiven.
+    source = [f"h{i // 10}" for i in range(200)] + ["new"]
+    texts = [bad if i < 40 or i % 40 == 0 else f"{good} {i}" for i in range(200)] + [bad]
+    kept = {r.source: r.host_kept for r in hosts.judge_hosts(documents(spark, texts, source=source)).collect()}
+    assert {host for host, good in kept.items() if not good} == {"h0", "h1", "h2", "h3"}
+
+
+def test_the_prior_finds_how_far_hosts_differ():
+    draw = random.Random(9)
+    sums = [0, 0, 0, 0, 0]
+    for _ in range(20_000):
+        n, rate = draw.randrange(1, 12), draw.betavariate(2, 8)
+        x = sum(draw.random() < rate for _ in range(n))
+        sums = [a + b for a, b in zip(sums, (1, n, x, n * n, x * x / n))]
+    mean, weight = hosts.beta_prior(*sums)
+    assert abs(mean - 0.2) < 0.01 and 8 < weight < 12.5
+
+
+def test_too_many_label_values_are_refused(spark):
+    labels = spark.range(1200).selectExpr("id doc_id", "id grade")
+    with pytest.raises(ValueError, match="more than"):
+        samples.labelled_sample(documents(spark, ["x"]), labels, F.col("grade"), 5)
+    assert samples.labelled_sample(documents(spark, ["x"] * 300), labels.where("grade < 300"), F.col("grade"), 5).count() == 300
+
+
 def test_bad_hosts_lose_good_documents_too(spark):
     good, bad = prose(5, 80), "too short"
     source = ["good"] * 40 + ["bad"] * 40 + ["new"] + [None]

@@ -15,6 +15,8 @@ from tickflow.llm.grams import BLANK, split_words
 from tickflow.llm.scratch import Scratch
 
 WINDOW = 3
+#: The least and the greatest weight of the prior, in documents.
+WEIGHTS = (2.0, 1000.0)
 #: Rules over the columns of ``text_measures``; a document for which one holds is flagged.
 RULES = {
     "short": "n_words < 50",
@@ -63,6 +65,26 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
+def beta_prior(hosts: int, docs: int | None, flagged: int | None, docs_squared: float | None, flagged_squared: float | None) -> tuple[float, float]:
+    """Mean and weight of the prior that hosts share: the weight counts like so many earlier documents of each host.
+
+    Fitted to counts: how far hosts differ beyond what the chance of few documents explains (the
+    analysis-of-variance estimate of a beta-binomial's correlation). The arguments are sums over
+    hosts, the last of squared flagged documents over documents. Hosts that differ no more than by chance,
+    or have one document each, give the strongest prior.
+    """
+    if not docs:
+        return 0.0, WEIGHTS[1]
+    mean = flagged / docs
+    if hosts < 2 or docs == hosts or not 0 < mean < 1:
+        return mean, WEIGHTS[1]
+    between = (flagged_squared - flagged * mean) / (hosts - 1)
+    within = (flagged - flagged_squared) / (docs - hosts)
+    typical = (docs - docs_squared / docs) / (hosts - 1)
+    correlation = (between - within) / (between + (typical - 1) * within)
+    return mean, min(max(1 / correlation - 1, WEIGHTS[0]), WEIGHTS[1]) if correlation > 0 else WEIGHTS[1]
+
+
 def judge_hosts(docs: DataFrame, rules: dict[str, str] = RULES, max_rate: float = 0.5) -> DataFrame:
     """``text_measures`` of every document with ``failed`` (its rules), ``host_rate`` and ``host_kept``.
 
@@ -73,11 +95,8 @@ def judge_hosts(docs: DataFrame, rules: dict[str, str] = RULES, max_rate: float
     failed = F.filter(F.array(*[F.when(F.expr(rule), F.lit(name)) for name, rule in rules.items()]), lambda x: x.isNotNull())
     measured = scratch.save(text_measures(docs).withColumn("failed", failed), "measures")
     hosts = measured.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("docs"), F.sum((F.size("failed") > 0).cast("long")).alias("flagged"))
-    rate = F.col("flagged") / F.col("docs")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread")).first()
-    mean = min(max(prior["mean"] or 0.0, 1e-3), 1 - 1e-3)
-    # Method of moments; hosts that hardly differ make a strong prior, a single host a weak one.
-    weight = min(max(mean * (1 - mean) / prior["spread"] - 1, 1.0), 1000.0) if prior["spread"] else 1.0
+    squares = F.sum(F.col("flagged") * F.col("flagged") / F.col("docs"))
+    mean, weight = beta_prior(*hosts.agg(F.count("*"), F.sum("docs"), F.sum("flagged"), F.sum(F.col("docs").cast("double") * F.col("docs")), squares).first())
     shrunk = (F.col("flagged") + weight * mean) / (F.col("docs") + weight)
     verdicts = hosts.select("host", shrunk.alias("host_rate"))
     return measured.join(verdicts, F.col("source").eqNullSafe(F.col("host")), "left").drop("host").withColumn("host_kept", F.col("host_rate") <= max_rate)

@@ -137,7 +137,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page after a round trip through WARC archives.
 
     Columns: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` (``response``, or ``revisit`` for a
-    copy) and ``refers_to`` (the page that holds a copy's payload).
+    copy), ``refers_to`` (the page that holds a copy's payload), and the capture's ``request`` and ``metadata`` records.
     """
     folder = f"{Scratch(spark, 'archive').root}/warc"
     warc.write_pages(_table(spark, tables_dir, "pages"), folder)
@@ -149,6 +149,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("response.type") == "response", F.sha2("response.payload", 256)).otherwise(F.substring_index("response.payload_digest", ":", -1)).alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         F.when(F.col("response.type") == "revisit", page("response.refers_to")).alias("refers_to"),
+        "request",
+        "metadata",
     )
 
 
