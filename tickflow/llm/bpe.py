@@ -16,6 +16,7 @@ import base64
 import gc
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import regex
@@ -25,7 +26,7 @@ from tickflow.llm.hashing import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Arcs that a transducer keeps before it starts anew, and pieces in each of its two generations of them.
-MAX_ARCS, MAX_PIECES = 250_000, 150_000
+MAX_ARCS, MAX_PIECES = 150_000, 100_000
 #: Bytes read before a state looks for tokens that are already certain.
 LOOKAHEAD = 24
 #: Characters that are split at a time.
@@ -224,23 +225,28 @@ def _id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], lines: tuple[bytes, ...], pattern: str) -> Iterator[pa.RecordBatch]:
-    transducer = Transducer(parse_ranks(list(lines)), pattern)
+@contextmanager
+def _spared(made: Transducer | dict) -> Iterator[None]:
+    """Keep collections from walking a vocabulary, and give its memory back: Spark keeps the process for other jobs' tasks."""
     thresholds = gc.get_threshold()
-    gc.freeze()  # else each collection walks the whole vocabulary
+    gc.freeze()
     gc.set_threshold(200_000, 50, 1000)
     try:
-        for batch in text_slices(batches):
-            tokens = [b"".join(transducer.encode(text.as_py() or "")) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
-    finally:  # Spark keeps the process for tasks of other jobs, which need the memory
-        vars(transducer).clear()
+        yield
+    finally:
+        (made if isinstance(made, dict) else vars(made)).clear()
         gc.set_threshold(*thresholds)
         gc.unfreeze()
+        pa.default_memory_pool().release_unused()
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], lines: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
-    vocabulary = {rank: token for token, rank in parse_ranks(list(lines)).items()}
+def _encoded(batches: Iterator[pa.RecordBatch], transducer: Transducer) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        tokens = [b"".join(transducer.encode(text.as_py() or "")) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "tokens"):
         texts = []
         for packed in batch.column("tokens"):
@@ -257,7 +263,13 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     repeat are encoded each; columns other than ``doc_id`` and ``text`` are left out.
     """
     lines = _rank_lines(rank_file)
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, lines, pattern), f"doc_id {_id_type(docs)}, tokens binary")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = Transducer(parse_ranks(list(lines)), pattern)
+        with _spared(transducer):
+            yield from _encoded(batches, transducer)
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {_id_type(docs)}, tokens binary")
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -266,10 +278,22 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     Null tokens give an empty text.
     """
     lines = _rank_lines(rank_file)
-    return encoded.select("doc_id", "tokens").mapInArrow(lambda batches: _decoded(batches, lines), f"doc_id {_id_type(encoded)}, tokens binary, text string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = {rank: token for token, rank in parse_ranks(list(lines)).items()}
+        with _spared(vocabulary):
+            yield from _decoded(batches, vocabulary)
+
+    return encoded.select("doc_id", "tokens").mapInArrow(run, f"doc_id {_id_type(encoded)}, tokens binary, text string")
 
 
 def round_trip(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``encode`` followed by ``decode`` in one pass, so each task needs a single Python process."""
     lines = _rank_lines(rank_file)
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _decoded(_encoded(batches, lines, pattern), lines), f"doc_id {_id_type(docs)}, tokens binary, text string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = Transducer(parse_ranks(list(lines)), pattern)
+        with _spared(transducer):
+            yield from _decoded(_encoded(batches, transducer), transducer.tokens)
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {_id_type(docs)}, tokens binary, text string")
