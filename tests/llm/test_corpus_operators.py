@@ -231,6 +231,17 @@ def test_long_texts_are_split_alike_in_windows(tiktoken_encoding, monkeypatch):
     assert memoryview(b"".join(transducer.encode(text))).cast("I").tolist() == tiktoken_encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("size", [256, 300, 1000, 8000])
+def test_few_merges_encode_alike_through_dead_ends(tiktoken_encoding, monkeypatch, size):
+    monkeypatch.setattr(bpe, "MAX_ARCS", 50)
+    ranks = {tiktoken_encoding.decode_single_token_bytes(i): i for i in range(size)}
+    expected = tiktoken.Encoding("few", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    transducer, draw = bpe.Transducer(ranks), random.Random(size)
+    for _ in range(500):
+        text = "".join(draw.choices("aeinorst", k=draw.randrange(60)))
+        assert memoryview(b"".join(transducer.encode(text))).cast("I").tolist() == expected.encode_ordinary(text)
+
+
 def test_utf8_stream_holds_back_unfinished_characters():
     data = "aé日🙂z".encode()
     for size in (1, 2, 3, 5):

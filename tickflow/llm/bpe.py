@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding of whole document columns.
 
-The merges are compiled into a finite-state transducer that reads a piece byte by byte. The
-encoding of a piece ends, for each of its prefixes, in exactly one token, and two neighbouring
-tokens are right if and only if the merges keep them apart; so a state needs only the bytes
-whose tokens may still change, with the token that ends at each of them. States and arcs are
-made when a text first needs them. After a short lookahead, the tokens on which every
-continuation agrees are emitted and leave the state.
+The merges are compiled into a finite-state transducer whose states are tokens: it may go from
+one token to the next if the merges leave the two as neighbours, and exactly one way through a
+piece keeps to that. What it reads at each step is the longest token that the bytes ahead begin
+with; the arc for it leads to the longest beginning of that token which may follow the last one.
+Arcs are made deterministic when a text first needs them. A token is certain only when the bytes
+after it could be read too: at a dead end the last one is taken back for a shorter one, and since
+a position's tokens are unique, each position is a dead end at most once.
 
 Decoding streams: a small UTF-8 state machine holds back the bytes of an unfinished character.
 """
@@ -26,9 +27,7 @@ from tickflow.llm.hashing import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Arcs that a transducer keeps before it starts anew, and pieces in each of its two generations of them.
-MAX_ARCS, MAX_PIECES = 150_000, 100_000
-#: Bytes read before a state looks for tokens that are already certain.
-LOOKAHEAD = 24
+MAX_ARCS, MAX_PIECES = 300_000, 100_000
 #: Characters that are split at a time.
 WINDOW = 1 << 18
 
@@ -64,17 +63,12 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longer = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: Ranks of all tokens, and -1 for what only begins one.
+        self.begins = {token[:n]: -1 for token in ranks for n in range(1, len(token))} | ranks
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.apart: dict[int, bool] = {}
-        self.pieces = Pieces(self.piece)
-        self._restart()
-
-    def _restart(self) -> None:
-        start = (b"", (-1,), 0)
-        self.states, self.numbers = [start], {start: 0}
+        self.less: dict[int, int] = {}
         self.arcs: dict[int, int] = {}
-        self.emits: dict[int, tuple[int, ...]] = {}
+        self.pieces = Pieces(self.piece)
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
@@ -93,15 +87,6 @@ class Transducer:
         Merges are undone from the latest to the earliest. If the parts that then touch could
         have merged before the merge undone last, they would have, and the two tokens never were.
         """
-        if left < 0:
-            return True
-        if (apart := self.apart.get(left << 32 | right)) is None:
-            if len(self.apart) > MAX_ARCS:
-                self.apart.clear()
-            self.apart[left << 32 | right] = apart = self._stay_apart(left, right)
-        return apart
-
-    def _stay_apart(self, left: int, right: int) -> bool:
         a, b, before = left, right, len(self.ranks)
         while True:
             joined = self.ranks.get(self.tokens[a] + self.tokens[b])
@@ -115,65 +100,52 @@ class Transducer:
             else:
                 return True
 
-    def _path(self, ends: tuple[int, ...], at: int) -> list[int]:
-        """Where tokens end on the way to offset ``at``, last first."""
-        path = [at]
-        while at > 0:
-            at -= len(self.tokens[ends[at]])
-            path.append(at)
-        return path
-
-    def _arc(self, state: int, byte: int) -> int:
-        """Make the arc that reads ``byte``: the number of the next state, inverted if tokens are now certain."""
-        pending, ends, start = self.states[state]
-        pending += bytes((byte,))
-        ranks, longer, apart, n, cut = self.ranks.get, self.longer, self.apart.get, len(pending), 0
-        while (rest := pending[start:]) not in longer and ranks(rest) is None:
-            start += 1  # no token begins as early as this any more
-        for at in range(start, n):
-            token = ranks(pending[at:])
-            if token is not None:
-                fits = apart(ends[at] << 32 | token)
-                if fits or fits is None and self._fits(ends[at], token):
-                    ends += (token,)
-                    break
-        number = len(self.states)
-        if n < LOOKAHEAD:  # no other text leads to this state
-            self.states.append((pending, ends, start))
-            self.arcs[state << 8 | byte] = number
-            return number
-        shared = set(self._path(ends, n))
-        for j in range(start, n):
-            if pending[j:] in longer:  # a longer token may still begin here
-                shared.intersection_update(self._path(ends, j))
-        cut = max(shared)
-        after = (pending[cut:], ends[cut:], max(start - cut, 0))
-        if (number := self.numbers.setdefault(after, number)) == len(self.states):
-            self.states.append(after)
-        if cut:
-            self.emits[state << 8 | byte] = tuple(ends[j] for j in reversed(self._path(ends, cut)) if j > 0)
-            number = ~number
-        self.arcs[state << 8 | byte] = number
-        return number
+    def _shorter(self, token: int) -> int:
+        """The next shorter token that this one begins with, or -1."""
+        if (shorter := self.less.get(token)) is None:
+            data, n = self.tokens[token], len(self.tokens[token]) - 1
+            while n and self.begins[data[:n]] < 0:
+                n -= 1
+            self.less[token] = shorter = self.begins[data[:n]] if n else -1
+        return shorter
+
+    def _arc(self, last: int, ahead: int) -> int:
+        """Make the arc from ``last`` for the token ``ahead``: its longest beginning that may follow, or -1."""
+        token = ahead
+        if ahead >= 0 and last >= 0 and not self._fits(last, ahead):
+            shorter = self._shorter(ahead)
+            token = self.arcs.get(last << 32 | shorter)
+            if token is None:
+                token = self._arc(last, shorter)
+        if len(self.arcs) >= MAX_ARCS:
+            self.arcs.clear()
+        self.arcs[last << 32 | ahead] = token
+        return token
 
     def piece(self, text: str) -> bytes:
         """The token ids of one piece, packed."""
         data = text.encode()
         if (whole := self.ranks.get(data)) is not None:
             return array("I", (whole,)).tobytes()
-        if len(self.arcs) > MAX_ARCS:
-            self._restart()
-        arcs, state, ids = self.arcs, 0, array("I")
-        for byte in data:
-            after = arcs.get(state << 8 | byte)
-            if after is None:
-                after = self._arc(state, byte)
-            if after < 0:
-                ids.extend(self.emits[state << 8 | byte])
-                after = ~after
-            state = after
-        pending, ends, _ = self.states[state]
-        ids.extend(ends[j] for j in reversed(self._path(ends, len(pending))) if j > 0)
+        begins, arcs, tokens, size = self.begins.get, self.arcs.get, self.tokens, len(data)
+        ids, dead, last, at = array("I"), set(), -1, 0
+        while at < size:
+            ahead, end = -1, at + 1
+            while end <= size and (rank := begins(data[at:end])) is not None:
+                if rank >= 0:
+                    ahead = rank
+                end += 1
+            if (token := arcs(last << 32 | ahead)) is None:
+                token = self._arc(last, ahead)
+            while token < 0 or at + len(tokens[token]) in dead:
+                if token < 0:  # nothing may follow the last token, so that gives way to a shorter one
+                    dead.add(at)
+                    token = ids.pop()
+                    at -= len(tokens[token])
+                    last = ids[-1] if ids else -1
+                token = self._arc(last, self._shorter(token))
+            ids.append(token)
+            last, at = token, at + len(tokens[token])
         return ids.tobytes()
 
     def encode(self, text: str) -> Iterator[bytes]:
