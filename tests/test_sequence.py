@@ -147,6 +147,23 @@ def test_a_stray_time_leaves_the_other_buckets_alone(spark):
     assert sizes([*ticks, stray]) == sorted([*clean, 1])
 
 
+def test_busy_minutes_are_cut_by_their_rows(spark):
+    """Made-up ticks: nine tenths of a day's trades fall into its first ten minutes."""
+    opening, arrival = dt.datetime(2025, 3, 3, 9, 30), dt.datetime(2025, 3, 7)
+    seconds = [i % 600 for i in range(9000)] + [600 + 22 * i for i in range(1000)]
+    ticks = [(opening.date(), "A", "X", opening + dt.timedelta(seconds=s), i, arrival, Decimal(10 + i % 7)) for i, s in enumerate(seconds)]
+    t = spark.createDataFrame(ticks, TRADE_SCHEMA)
+    sizes = [r["count"] for r in _with_bucket(t, busy_days(t, 100)).groupBy(BUCKET).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 120 and len(sizes) <= 110
+
+
+def test_cut_days_give_the_same_rows_as_whole_days(spark):
+    trades, quotes = make_ticks(6)
+    t, q = spark.createDataFrame(trades, TRADE_SCHEMA), spark.createDataFrame(quotes, QUOTE_SCHEMA)
+    cut, whole = (fill(t, q, **how) for how in ({"bucket_rows": 1}, {"bucket_rows": 10**6}))
+    assert sorted(map(tuple, cut.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
 def test_filtered_fill_keeps_only_trades_beside_a_kept_quote(spark):
     from pyspark.sql import functions as F
 

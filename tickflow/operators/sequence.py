@@ -12,8 +12,9 @@ series is cut into time buckets instead:
   and joined back on the same keys, so the big side never moves again.
 
 A bucket is one day of a key. Only a key's days with more rows than a target
-are cut further, into equal slots of that day. A stray timestamp therefore gets
-a bucket of its own and leaves all others as they are. The per-bucket tables
+are cut further, at times that leave about equally many rows between them, so
+the opening minutes get as many buckets as their rows need. A stray timestamp
+gets a bucket of its own and leaves all others as they are. The per-bucket tables
 grow with the number of non-empty buckets, not with the rows.
 """
 
@@ -108,23 +109,34 @@ def quote_trade_timeline(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def busy_days(rows: DataFrame, bucket_rows: int | None = None) -> DataFrame:
-    """Per key and day with more than ``bucket_rows`` rows: the slot width in seconds that gives about that many.
+    """Per key and day with more than ``bucket_rows`` rows: the seconds at which to cut it into about that many rows.
 
     Without ``bucket_rows`` the target is the row count over ``BUCKETS_PER_CORE``
-    buckets per core, at least ``MIN_BUCKET_ROWS``. Fewer days than there are
-    such buckets can exceed it, which bounds this table, so it is broadcast.
+    buckets per core, at least ``MIN_BUCKET_ROWS``. There are at most about two cuts for
+    each such bucket, which bounds this table, so it is broadcast. Rows of the same second
+    stay together. Cuts come from counts per second, at most 86,400 for a key and day.
     """
     target = bucket_rows
     if target is None:
         buckets = BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         target = max(MIN_BUCKET_ROWS, -(-rows.count() // buckets))
-    second = epoch_seconds(F.col("event_tm"))
-    days = rows.groupBy(F.struct(*KEY).alias(SKEY), _day().alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"), (F.max(second) - F.min(second) + 1).alias("_span")
-    )
-    width = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_span") * target / F.col("_n")).cast("long"))
-    busy = days.where((F.col("_n") > target) & F.col("_day").isNotNull()).select(SKEY, "_day", width.alias("_width"))
-    return F.broadcast(busy) if bucket_rows is None else busy
+    timed = rows.where(F.col("event_tm").isNotNull()).select(F.struct(*KEY).alias(SKEY), _day().alias("_day"), epoch_seconds(F.col("event_tm")).alias("_second"))
+    busy = timed.groupBy(SKEY, "_day").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target).select(SKEY, "_day")
+    busy = F.broadcast(busy) if bucket_rows is None else busy
+    seconds = timed.join(busy, [SKEY, "_day"], "left_semi").groupBy(SKEY, "_day", "_second").agg(F.count(F.lit(1)).alias("_n"))
+    # A second belongs to the bucket that the middle of its rows falls into.
+    so_far = F.sum("_n").over(Window.partitionBy(SKEY, "_day").orderBy("_second"))
+    numbered = seconds.withColumn("_part", F.floor((so_far - F.col("_n") / 2) / target))
+    cuts = numbered.groupBy(SKEY, "_day", "_part").agg(F.min("_second").alias("_cut"))
+    cuts = cuts.groupBy(SKEY, "_day").agg(F.array_sort(F.collect_list("_cut")).alias("_cuts"))
+    return F.broadcast(cuts) if bucket_rows is None else cuts
+
+
+def _last_cut(cuts: Column, second: Column) -> Column:
+    """The greatest of the sorted ``cuts`` at or before ``second``, found by bisection; NULL without one."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(DAY_SECONDS.bit_length()))])
+    passed = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) <= second, n + step).otherwise(n))
+    return F.when(cuts.isNotNull(), F.get(cuts, passed - 1))
 
 
 def _day() -> Column:
@@ -139,10 +151,8 @@ def _with_bucket(rows: DataFrame, width: int | DataFrame) -> DataFrame:
     if isinstance(width, DataFrame):
         rows = rows.withColumn("_day", _day()).join(width, [SKEY, "_day"], "left")
         # The bucket is named by the second its slot begins, so buckets of a key sort by time.
-        start = F.col("_day") * DAY_SECONDS
-        slot = F.coalesce("_width", F.lit(DAY_SECONDS).cast("long"))
-        bucket = start + F.floor((epoch_seconds(F.col("event_tm")) - start) / slot).cast("long") * slot
-        return rows.withColumn(BUCKET, F.coalesce(bucket, untimed)).drop("_day", "_width")
+        bucket = F.coalesce(_last_cut(F.col("_cuts"), epoch_seconds(F.col("event_tm"))), F.col("_day") * DAY_SECONDS)
+        return rows.withColumn(BUCKET, F.coalesce(bucket, untimed)).drop("_day", "_cuts")
     return rows.withColumn(BUCKET, F.coalesce(seconds_bucket(F.col("event_tm"), width), untimed))
 
 
