@@ -11,6 +11,7 @@ from tickflow import streaming as stm
 from tickflow.operators.corrections import apply_latest
 from tickflow.operators.merge import EVENTS
 from tickflow.plans import jobs
+from tickflow.queries import streams
 from tickflow.queries.tables import SCHEMAS, table
 from tickflow.schema import CORRECTED_EVENT_COLUMNS, EVENT_SCHEMA
 from tickflow.sources.feeds import ingest_lines, reconciliation
@@ -92,3 +93,18 @@ def test_eod_merge_by_micro_batch_equals_one_merge(spark, data_root, scratch):
         a = jobs.stored_tables(spark, streamed)[i]
         b = jobs.stored_tables(spark, batch)[i]
         assert rows_of(a.collect()) == rows_of(b.collect())
+
+
+def test_queries_read_a_table_of_one_file_or_of_several(spark, scratch):
+    quote = "2020-08-05,2020-08-05 20:00:00.0,Q,AAA,2020-08-05 09:30:00.000,1,NYSE,9.90,100,10.10,200"  # made up for the test
+    rows = [(f"csv/2020-08-0{i % 2 + 5}/NYSE/p.txt", i, quote if i % 3 else "") for i in range(12)]
+    lines = spark.createDataFrame(rows, SCHEMAS["feed_lines"])
+    lines.repartition(3).write.parquet(f"{scratch}/several/feed_lines.parquet")
+    lines.coalesce(1).write.parquet(f"{scratch}/part")
+    os.makedirs(f"{scratch}/one")
+    part = next(name for name in os.listdir(f"{scratch}/part") if name.endswith(".parquet"))
+    os.link(f"{scratch}/part/{part}", f"{scratch}/one/feed_lines.parquet")
+    for folder in ("several", "one"):
+        counts = streams.streaming_ingest_counts(spark, f"{scratch}/{folder}").collect()
+        assert rows_of(counts) == [("csv_2020-08-05", 6, 0, 4, 2), ("csv_2020-08-06", 6, 0, 4, 2)]
+        assert streams.streaming_feed_ingest(spark, f"{scratch}/{folder}").count() == 12

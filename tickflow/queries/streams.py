@@ -10,12 +10,18 @@ from tickflow.queries.eod import fresh_layout, stored_form
 from tickflow.queries.tables import SCHEMAS
 from tickflow.schema import CORRECTED_EVENT_COLUMNS, EVENT_SCHEMA
 from tickflow.sources.staging import read_staged
-from tickflow.sources.stored import read_dated
+from tickflow.sources.stored import hadoop_path, read_dated
 from tickflow.sources.workspace import fresh_folder
 
+# Files are taken by volume, however many there are: every micro-batch has a fixed cost, and a merge rewrites whole dates.
+BYTES_PER_TRIGGER = 1 << 30
+
 
 def _stream(spark, tables_dir, name):
-    return stm.file_stream(spark, tables_dir, SCHEMAS[name], glob=f"{name}.parquet", files_per_trigger=1)
+    """A table's files as a stream, whether the table is one Parquet file or a folder of them."""
+    path, files = hadoop_path(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+    folder, glob = (path.toString(), None) if files.getFileStatus(path).isDirectory() else (tables_dir, path.getName())
+    return stm.file_stream(spark, folder, SCHEMAS[name], glob=glob, bytes_per_trigger=BYTES_PER_TRIGGER)
 
 
 def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,13 +38,20 @@ def file_stream(
     *,
     glob: str | None = None,
     files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream (optionally only names matching ``glob``)."""
+    """Parquet files landing in ``folder`` as a stream (optionally only names matching ``glob``).
+
+    A micro-batch takes as many files as fit ``files_per_trigger`` or ``bytes_per_trigger``,
+    at least one. Only one of the two can be given.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(folder)
 
 
