@@ -70,6 +70,20 @@ def test_one_correction_reaches_later_days_and_computes_no_more(spark, monkeypat
     assert not changes(spark, trades, quotes, trades[:1], quotes[:2])
 
 
+def test_reports_read_inputs_that_are_cut_once(spark, monkeypatch):
+    plans = []
+
+    def seen(trades, quotes, **options):
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in (trades, quotes))
+        return quote_report(trades, quotes, **options)
+
+    monkeypatch.setattr(restatement, "quote_report", seen)
+    trades, quotes = spark.createDataFrame([trade(3, "AA", 9, 1, 10)], TRADE_SCHEMA), spark.createDataFrame([quote(3, "AA", 12, 1)], QUOTE_SCHEMA)
+    restatement.restatements(spark.createDataFrame([trade(3, "AA", 10, 2, 11)], TRADE_SCHEMA), quotes.limit(0), state(trades, quotes))
+    # A report reads its inputs several times, and each time would repeat the joins that select them.
+    assert len(plans) == 4 and not [plan for plan in plans if "Join" in plan]
+
+
 def test_batch_without_rows(spark):
     none = spark.createDataFrame([], TRADE_SCHEMA), spark.createDataFrame([], QUOTE_SCHEMA)
     stored = state(spark.createDataFrame([trade(3, "AA", 9, 1, 10)], TRADE_SCHEMA), spark.createDataFrame([quote(3, "AA", 12, 1)], QUOTE_SCHEMA))

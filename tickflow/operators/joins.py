@@ -19,6 +19,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the session's checkpoint folder as Parquet and read back.
+
+    Later readers take only the columns that they need, and Spark knows the size before it plans a join.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``big`` to a derived ``lookup`` table that is computed once.
 
@@ -26,6 +36,4 @@ def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     size before it plans the join: it broadcasts a lookup below
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
     """
-    folder = fresh_folder(big.sparkSession, "lookup")
-    lookup.write.parquet(folder)
-    return big.join(big.sparkSession.read.schema(lookup.schema).parquet(folder), list(on), how)
+    return big.join(write_once(lookup, "lookup"), list(on), how)

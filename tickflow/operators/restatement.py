@@ -9,16 +9,18 @@ old and the new report are then computed for their quotes alone and compared.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators import merge as mg
 from tickflow.operators.history import event_day, last_trades, trades_for
-from tickflow.operators.joins import materialize
+from tickflow.operators.joins import write_once
 from tickflow.operators.report import quote_report
 from tickflow.operators.sequence import ID, KEY
-from tickflow.schema import QUOTE_TIE_COLUMNS, REPORT_COLUMNS
+from tickflow.schema import REPORT_COLUMNS
 
 VALUES = [c for c in REPORT_COLUMNS if c not in ID]
 
@@ -32,12 +34,19 @@ class State:
     last: DataFrame
 
 
-def _merged(batch: DataFrame, stored: DataFrame, kind: mg.TableKind, values: list[str]) -> tuple[DataFrame, DataFrame, list]:
-    """The touched dates' new rows, those among them that are new or have other values, and the dates."""
+def _merged(batch: DataFrame, stored: DataFrame, kind: mg.TableKind) -> tuple[DataFrame, list]:
+    """The touched dates' rows after the merge, ``changed`` if they are new or have other values than before, and the dates.
+
+    One grouping finds an event's latest version both with the batch and without it.
+    """
     days = mg.touched_dates(batch)
-    after = materialize(mg.merged_dates(batch, stored, kind, days))
-    before = mg.latest_versions(mg.on_dates(stored.select(*kind.columns), days), list(kind.id), kind.ties)
-    return after, after.select(*ID, *values).subtract(before.select(*ID, *values)), days
+    old = mg.on_dates(stored.select(*kind.columns), days).withColumn("stored", F.lit(True))
+    versions = batch.select(*kind.columns, F.lit(False).alias("stored")).unionByName(old)
+    version = F.struct("arrival_tm", *kind.ties)
+    latest = versions.groupBy(*kind.id).agg(F.max(version).alias("after"), F.max(F.when(F.col("stored"), version)).alias("before"))
+    same = reduce(and_, [F.col(f"after.{c}").eqNullSafe(F.col(f"before.{c}")) for c in kind.ties])
+    rows = latest.select(*kind.id, "after.*", (F.col("before").isNull() | ~same).alias("changed"))
+    return write_once(rows, f"merged-{kind.target}"), days
 
 
 def _spot() -> Column:
@@ -45,6 +54,11 @@ def _spot() -> Column:
     return F.struct(*KEY, "trade_dt", event_day().alias("day"))
 
 
+def _matches(key: Column, other: Column) -> Column:
+    """Whether two struct keys are equal. Their hashes lead the join's sort, as numbers compare faster than structs."""
+    return (F.xxhash64(key) == F.xxhash64(other)) & (key == other)
+
+
 def _affected(spots: DataFrame, last: DataFrame, changed: DataFrame, n: int) -> DataFrame:
     """Those of ``spots`` (key, trade_dt, day) whose quotes may see a changed trade as last trade, in an average or as close."""
     changed = changed.select(*KEY, "trade_dt", event_day().alias("day"), F.lit(True).alias("changed"), F.lit(0).alias("trades"))
@@ -79,33 +93,39 @@ def restatements(trade_batch: DataFrame, quote_batch: DataFrame, stored: State,
     Rows are matched by event id. The columns hold the new values and ``old_<column>`` those before, NULL
     for new rows. Nothing is written to the stored tables.
     """
-    trades, changed_trades, trade_days = _merged(trade_batch, stored.trades, mg.TRADES, ["trade_pr"])
-    quotes, changed_quotes, quote_days = _merged(quote_batch, stored.quotes, mg.QUOTES, QUOTE_TIE_COLUMNS)
+    trades, trade_days = _merged(trade_batch, stored.trades, mg.TRADES)
+    quotes, quote_days = _merged(quote_batch, stored.quotes, mg.QUOTES)
+    last = write_once(last_trades(trades), "last-trades")
     after = State(
         mg.on_dates(stored.trades, trade_days, keep=False).unionByName(trades.select(*stored.trades.columns)),
         mg.on_dates(stored.quotes, quote_days, keep=False).unionByName(quotes.select(*stored.quotes.columns)),
-        mg.on_dates(stored.last, trade_days, keep=False).unionByName(last_trades(trades).select(*stored.last.columns)),
+        mg.on_dates(stored.last, trade_days, keep=False).unionByName(last.select(*stored.last.columns)),
     )
-    changed_trades = materialize(changed_trades)
+    changed_trades = trades.where("changed")
     first = changed_trades.agg(F.min("trade_dt"), F.min(event_day())).first()
-    spots = changed_quotes.select(*KEY, "trade_dt", event_day().alias("day")).distinct()
+    spots = quotes.where("changed").select(*KEY, "trade_dt", event_day().alias("day")).distinct()
     if first[0] is not None or first[1] is not None:
         # Only later quotes can see a changed trade. Earlier folders are skipped by name, or by the times in their files' footers.
         start = min(day for day in first if day is not None)
         later = after.quotes.where(F.col("trade_dt") >= F.lit(start)).unionByName(
             after.quotes.where((F.col("trade_dt") < F.lit(start)) & (F.col("event_tm") >= F.lit(start).cast("timestamp_ntz")))
         )
-        later = later.select(*KEY, "trade_dt", event_day().alias("day")).distinct()
+        later = write_once(later.select(*KEY, "trade_dt", event_day().alias("day")).distinct(), "later-quotes")
         spots = spots.unionByName(_affected(later, after.last, changed_trades, n)).distinct()
-    spots = materialize(spots.select(F.struct(*KEY, "trade_dt", "day").alias("spot")))
+    spots = write_once(spots, "affected")
+    dates = mg.touched_dates(spots)
+    keys = spots.select(F.struct(*KEY).alias("key")).distinct()
+    spots = spots.select(F.struct(*KEY, "trade_dt", "day").alias("spot"))
 
     def report(state: State) -> DataFrame:
-        dates = mg.touched_dates(spots.select("spot.trade_dt"))
-        affected = mg.on_dates(state.quotes, dates).join(spots, _spot() == F.col("spot"), "left_semi")
-        return quote_report(trades_for(affected, state.trades, state.last), affected, n=n, quote_filter=F.lit(True))
+        # The report reads its inputs several times, so they are cut to the affected quotes and keys once.
+        affected = write_once(mg.on_dates(state.quotes, dates).join(spots, _matches(_spot(), F.col("spot")), "left_semi"), "affected-quotes")
+        trades = trades_for(affected, state.trades, state.last).join(keys, F.struct(*KEY) == F.col("key"), "left_semi")
+        return quote_report(write_once(trades, "their-trades"), affected, n=n)
 
     new, old = report(after), report(stored)
     old = old.select(F.struct(*ID).alias("old_id"), F.struct(*VALUES).alias("old"))
-    both = new.join(old, F.struct(*ID) == F.col("old_id"), "left").where(F.col("old_id").isNull() | ~F.struct(*VALUES).eqNullSafe(F.col("old")))
+    both = new.join(old, _matches(F.struct(*ID), F.col("old_id")), "left")
+    both = both.where(F.col("old_id").isNull() | ~F.struct(*VALUES).eqNullSafe(F.col("old")))
     change = F.when(F.col("old_id").isNull(), "new").otherwise("changed")
     return both.select(*ID, change.alias("change"), *VALUES, *[F.col(f"old.{c}").alias(f"old_{c}") for c in VALUES])
